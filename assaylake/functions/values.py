@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space at either end: ASCII white space plus Unicode separators.
-UNICODE_EDGE_BLANKS = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+UNICODE_EDGE_BLANKS = r"^[\s\pZ]+|[\s\pZ]+$"
 # A plain decimal number: sign, ASCII digits, optional fraction, optional exponent.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

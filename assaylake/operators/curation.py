@@ -151,7 +151,7 @@ SELECT * FROM activities
 QUALIFY row_number() OVER (PARTITION BY activity_id ORDER BY loaded_at DESC) = 1
 """
 
-_TRIM = r"regexp_replace({x}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
+_TRIM = r"regexp_replace({x}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')"
 _NUM = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
 

@@ -156,6 +156,15 @@ def global_row_number(df: DataFrame, group_cols: list[str], order_col: str,
     return out.drop(_ALL) if not group_cols else out
 
 
+def order_proxy(text: Column) -> Column:
+    """A long that never decreases as the string grows in byte order.
+
+    It is built from the first 7 UTF-8 bytes, so it can serve as the bucket
+    key of ``global_row_number`` with the string itself as tie column.
+    """
+    return F.conv(F.rpad(F.hex(F.substring(text, 1, 7)), 14, "0"), 16, 10).cast("long")
+
+
 def contiguous_fold(row_number: Column, n: Column, k: int) -> Column:
     """0-based fold of a 1-based row in n rows cut into k contiguous folds.
 
