@@ -116,3 +116,26 @@ def druglike_rules_passed(mw: Column, logp: Column, donors: Column, acceptors: C
     for col, bound in checks:
         total = total + F.coalesce((col <= F.lit(bound)).cast("int"), F.lit(0))
     return total.cast("int")
+
+
+# Reference SQL (DuckDB) for the structure-level queries.
+DRUGLIKE_RULES_SQL = """
+SELECT molecule_id,
+       (coalesce((mw <= 500)::INTEGER, 0) + coalesce((logp <= 5)::INTEGER, 0)
+        + coalesce((num_h_donors <= 5)::INTEGER, 0) + coalesce((num_h_acceptors <= 10)::INTEGER, 0))::INTEGER
+       AS rules_passed
+FROM molecules
+"""
+
+SINGLE_FRAGMENT_MOLECULES_SQL = """
+SELECT molecule_id, canonical_smiles FROM molecules WHERE NOT contains(canonical_smiles, '.')
+"""
+
+LARGEST_FRAGMENT_SQL = """
+SELECT molecule_id,
+       CASE WHEN length(f) >= 3 THEN f END AS fragment
+FROM (SELECT molecule_id,
+             list_reduce(string_split(canonical_smiles, '.'),
+                         lambda acc, x: CASE WHEN length(x) > length(acc) THEN x ELSE acc END) AS f
+      FROM molecules)
+"""
