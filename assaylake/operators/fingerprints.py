@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Fingerprint kinds: feature-name prefix and bit width.
-KIND_PREFIX = {"PubChem": "PubchemFP", "MACCS": "MACCSFP"}
-KIND_WIDTH = {"PubChem": 881, "MACCS": 166}
+# "Shingle" is the structure-derived kind: hashed 3-character shingles.
+KIND_PREFIX = {"PubChem": "PubchemFP", "MACCS": "MACCSFP", "Shingle": "ShingleHash"}
+KIND_WIDTH = {"PubChem": 881, "MACCS": 166, "Shingle": 1024}
 FEATURE_NAME = r"^(PubchemFP|MACCSFP)([0-9]+)$"
 
 

@@ -468,3 +468,116 @@ WRITE_NETWORK_SNAPSHOT_SQL = _p(
     "SELECT '{model_name}' AS model_name, 'performance' AS strategy, 1 AS version, src, dst, similarity FROM ("
     + NET.network_edges_sql(NET.SINGLE_FRAGMENT_TOP_NODES_SQL).replace("{", "{{").replace("}", "}}")
     .replace("{{model_name}}", "{model_name}").replace("{{target_size}}", "{target_size}") + ")")
+
+
+# --- models ---------------------------------------------------------------------------
+# Small default search grid for the forest (number of trees x depth).
+FOREST_GRID = {"numTrees": [50, 100], "maxDepth": [10, 30]}
+
+
+def _vectors(spark: SparkSession, root: str):
+    from assaylake.plans import modelling as MD
+    t = _tables(spark, root)
+    records = TR.target_records(t.activities, DEFAULTS["target_id"])
+    return MD.fingerprint_vectors(records, t.fingerprints, t.molecules, DEFAULTS["kind"])
+
+
+def train_forest(spark: SparkSession, root: str) -> DataFrame:
+    from assaylake.plans import modelling as MD
+    rows, _ = _vectors(spark, root)
+    return MD.train_and_predict(rows, "forest")
+
+
+def train_boosted(spark: SparkSession, root: str) -> DataFrame:
+    from assaylake.plans import modelling as MD
+    rows, _ = _vectors(spark, root)
+    return MD.train_and_predict(rows, "boosted")
+
+
+def train_stacked(spark: SparkSession, root: str) -> DataFrame:
+    from assaylake.plans import modelling as MD
+    rows, _ = _vectors(spark, root)
+    return MD.train_and_predict(rows, "stacked")
+
+
+def grid_search(spark: SparkSession, root: str) -> DataFrame:
+    from assaylake.operators import models as M
+    from assaylake.plans import modelling as MD
+    rows, _ = _vectors(spark, root)
+    train, _ = MD.split_rows(rows)
+    results, _ = M.grid_search(train, M.forest(), FOREST_GRID)
+    return results
+
+
+def cross_validate(spark: SparkSession, root: str) -> DataFrame:
+    from assaylake.operators import models as M
+    from assaylake.plans import modelling as MD
+    rows, _ = _vectors(spark, root)
+    train, _ = MD.split_rows(rows)
+    return M.cross_validate(train, lambda r: MD.fit("forest", r))
+
+
+def evaluate_holdout(spark: SparkSession, root: str) -> DataFrame:
+    from assaylake.operators import models as M
+    from assaylake.plans import modelling as MD
+    rows, _ = _vectors(spark, root)
+    train, test = MD.split_rows(rows)
+    return M.holdout_metrics(MD.fit("forest", train), test)
+
+
+def top_features(spark: SparkSession, root: str) -> DataFrame:
+    from assaylake.plans import modelling as MD
+    rows, names = _vectors(spark, root)
+    train, _ = MD.split_rows(rows)
+    ranked = MD.top_features(MD.fit("forest", train), names, 10)
+    return spark.createDataFrame(ranked, "rank int, feature string, importance double")
+
+
+def save_load_model(spark: SparkSession, root: str) -> DataFrame:
+    from assaylake.operators import models as M
+    from assaylake.plans import modelling as MD
+    rows, names = _vectors(spark, root)
+    model = MD.fit("forest", rows)
+    path = M.save_model(spark, model, "forest", names, f"{_work(spark, 'model')}/stored")
+    loaded, loaded_names = M.load_model(spark, path)
+    if loaded_names != names:
+        raise ValueError("stored feature list does not read back in order")
+    vec = M.with_vectors(rows)
+    before = model.transform(vec).select("activity_id", F.col("prediction").alias("pic50_before"))
+    after = loaded.transform(vec).select("activity_id", F.col("prediction").alias("pic50_after"))
+    return before.join(after, "activity_id")
+
+
+def train_potency_model(spark: SparkSession, root: str) -> DataFrame:
+    from assaylake.plans import modelling as MD
+    rows, names = _vectors(spark, root)
+    return MD.train_potency_model(spark, rows, names, _work(spark, "train_potency_model"),
+                                  "forest", FOREST_GRID)
+
+
+def _structure_model(spark: SparkSession, root: str, model_name: str) -> str:
+    from assaylake.plans import modelling as MD
+    return MD.train_structure_model(spark, _tables(spark, root).scored_compounds, model_name,
+                                    f"{_work(spark, 'structure_model')}/{model_name}")
+
+
+def score_molecule_files(spark: SparkSession, root: str) -> DataFrame:
+    from assaylake.plans import modelling as MD
+    path = _structure_model(spark, root, DEFAULTS["model_name"])
+    return MD.score_molecule_files(spark, _tables(spark, root).molecule_lines, path,
+                                   _work(spark, "score_molecule_files"))
+
+
+def propose_edits(spark: SparkSession, root: str) -> DataFrame:
+    from assaylake.plans import modelling as MD
+    t = _tables(spark, root)
+    return MD.propose_from_start(t.optimiser_runs, t.edit_fragments)
+
+
+def optimise_leads(spark: SparkSession, root: str) -> DataFrame:
+    from assaylake.plans import modelling as MD
+    t = _tables(spark, root)
+    runs = t.optimiser_runs
+    names = [r["model_name"] for r in runs.select("model_name").distinct().collect()]
+    scorers = {name: _structure_model(spark, root, name) for name in names}
+    return MD.optimise_leads(spark, runs, t.edit_fragments, scorers, _work(spark, "optimise_leads"))
