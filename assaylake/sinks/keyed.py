@@ -1,0 +1,101 @@
+"""A Parquet table kept current by key, merged batch by batch.
+
+The table is a set of hash buckets of the key. Every merge rewrites only the
+buckets its batch touches, as a new version folder, and then records the
+(bucket, version) pairs it wrote in a small manifest. Readers take, per
+bucket, the greatest recorded version, so a merge that stops half way is
+invisible until it is run again. A merge must be associative and idempotent
+(keep the latest delivery, keep the smallest position, ...): re-running a
+batch, or running it under another version number, changes nothing.
+
+Layout below ``path``::
+
+    v=<version>/bucket=<b>/part-*.parquet   data of one bucket at one version
+    _manifest/v=<version>/part-*.parquet    buckets written by that version
+
+This is copy-on-write at bucket granularity, the same scheme table formats
+use for MERGE. Old versions are left in place; removing them is a separate
+maintenance step.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+Reducer = Callable[[DataFrame], DataFrame]
+
+
+def latest_by(keys: list[str], order: list[str]) -> Reducer:
+    """Reducer keeping, per key, the row with the greatest ``order`` columns.
+
+    Rows equal in key and order columns must be copies of each other.
+    """
+    def reduce(rows: DataFrame) -> DataFrame:
+        rest = [c for c in rows.columns if c not in keys and c not in order]
+        best = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_cur"))
+        return best.select(*keys, *[F.col(f"_cur.{c}").alias(c) for c in [*order, *rest]])
+    return reduce
+
+
+class KeyedTable:
+    """Current rows by key under ``path``, with a given row schema and merge."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                 reduce: Reducer, n_buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.reduce = reduce
+        self.n_buckets = n_buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.n_buckets)).cast("int")
+
+    def _current_versions(self, buckets: list[int] | None = None) -> dict[int, int]:
+        try:
+            manifest = self.spark.read.parquet(f"{self.path}/_manifest")
+        except AnalysisException:
+            return {}
+        if buckets is not None:
+            manifest = manifest.where(F.col("bucket").isin(buckets))
+        # One row per bucket: bounded by n_buckets whatever the data size.
+        latest = manifest.groupBy("bucket").agg(F.max("v").alias("v")).collect()
+        return {int(r["bucket"]): int(r["v"]) for r in latest}
+
+    def _read(self, versions: dict[int, int]) -> DataFrame:
+        cols = [f.name for f in self.schema.fields]
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.path}/v={v}/bucket={b}" for b, v in sorted(versions.items())]
+        df = (self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths))
+        return df.select(*cols)
+
+    def current(self) -> DataFrame:
+        """The current rows: the latest version of every bucket."""
+        return self._read(self._current_versions())
+
+    def merge(self, batch: DataFrame, version: int) -> None:
+        """Merge ``batch`` (rows of the table's schema) as ``version``."""
+        cols = [f.name for f in self.schema.fields]
+        staged = batch.select(*cols).withColumn("bucket", self._bucket()).cache()
+        try:
+            # Distinct buckets of the batch: at most n_buckets rows.
+            touched = sorted(int(r["bucket"]) for r in staged.select("bucket").distinct().collect())
+            if not touched:
+                return
+            old = self._read(self._current_versions(touched))
+            merged = self.reduce(old.unionByName(staged.drop("bucket"))).select(*cols)
+            out = f"{self.path}/v={version}"
+            (merged.withColumn("bucket", self._bucket())
+             .repartition("bucket")
+             .write.mode("overwrite").partitionBy("bucket").parquet(out))
+            (self.spark.createDataFrame([(b,) for b in touched], "bucket int")
+             .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_manifest/v={version}"))
+        finally:
+            staged.unpersist()
