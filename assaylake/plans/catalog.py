@@ -512,17 +512,23 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
 def cross_validate(spark: SparkSession, root: str) -> DataFrame:
     from assaylake.operators import models as M
     from assaylake.plans import modelling as MD
+    from assaylake.sinks import tables as sinks
     rows, _ = _vectors(spark, root)
     train, _ = MD.split_rows(rows)
-    return M.cross_validate(train, lambda r: MD.fit("forest", r))
+    out = f"{_work(spark, 'cross_validate')}/metrics"
+    sinks.write_table(M.cross_validate(train, lambda r: MD.fit("forest", r)), out)
+    return spark.read.parquet(out)
 
 
 def evaluate_holdout(spark: SparkSession, root: str) -> DataFrame:
     from assaylake.operators import models as M
     from assaylake.plans import modelling as MD
+    from assaylake.sinks import tables as sinks
     rows, _ = _vectors(spark, root)
     train, test = MD.split_rows(rows)
-    return M.holdout_metrics(MD.fit("forest", train), test)
+    out = f"{_work(spark, 'evaluate_holdout')}/metrics"
+    sinks.write_table(M.holdout_metrics(MD.fit("forest", train), test), out)
+    return spark.read.parquet(out)
 
 
 def top_features(spark: SparkSession, root: str) -> DataFrame:
