@@ -63,7 +63,9 @@ def target_potency_profile(activities: DataFrame, targets: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("n_labelled"),
         *[F.sum((F.col("bioactivity_class") == F.lit(c)).cast("long")).alias(f"n_{c}")
           for c in ("active", "inactive", "intermediate")])
-    curated = curation.curate_potency(activities)
+    # Curated records come from the same labelled plan, so the current-delivery
+    # shuffle runs once and is reused by both branches.
+    curated = curation.curate_labelled(labelled)
     finite = curated.where(~F.isnan("pic50") & (F.abs("pic50") != F.lit(float("inf"))))
     cuts = nodes.quartile_cuts(finite.select("target_id", "pic50"), ["target_id"])
     organisms = targets.select("target_id", "organism")
