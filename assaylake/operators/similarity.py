@@ -13,11 +13,13 @@ never returns a wrong one.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import structures as S
+from assaylake.operators import ranking
 
 _EPS = 1e-9
 
@@ -70,40 +72,98 @@ def _prefix_length(size, t: float):
     return size - F.ceil(F.lit(t) * size - F.lit(_EPS)) + 1
 
 
+# Sets over a universe of at most this many distinct elements are packed into
+# 64-bit words and compared with bit counts; larger universes compare arrays.
+MAX_PACKED_ELEMENTS = 64 * 64
+# The element dictionary is broadcast only below this many entries.
+MAX_BROADCAST_DICTIONARY = 1_000_000
+
+
+@dataclass
+class EncodedSets:
+    """Sets re-coded as dense element ranks (rarest element = 0).
+
+    ``rows``: id, n (set size), ids (sorted ranks), words (packed bitmap when
+    the universe is small, else null). ``universe``: number of distinct elements.
+    """
+
+    rows: DataFrame
+    universe: int
+    n_words: int
+
+
+def encode_sets(items: DataFrame, id_col: str, set_col: str) -> EncodedSets:
+    """Rank elements by ascending frequency and re-code every set.
+
+    Ranks come from a global row number that is computed without ordering
+    the dictionary in one task; the dictionary is joined back by broadcast
+    only when its counted size is below ``MAX_BROADCAST_DICTIONARY``.
+    """
+    sets = items.select(F.col(id_col).alias("id"), F.col(set_col).alias("s"))
+    elems = sets.select("id", F.explode("s").alias("e"))
+    freq = elems.groupBy("e").agg(F.count(F.lit(1)).alias("f"))
+    ranked = ranking.global_row_number(freq, [], "f", ["e"], name="r").select(
+        "e", (F.col("r") - 1).cast("int").alias("r")).cache()
+    universe = ranked.count()
+    dictionary = F.broadcast(ranked) if universe <= MAX_BROADCAST_DICTIONARY else ranked
+    coded = (elems.join(dictionary, "e")
+             .groupBy("id").agg(F.array_sort(F.collect_list("r")).alias("ids")))
+    n_words = (universe + 63) // 64 if universe <= MAX_PACKED_ELEMENTS else 0
+    if n_words:
+        words = F.array(*[_packed_word("ids", w) for w in range(n_words)])
+    else:
+        words = F.lit(None).cast("array<long>")
+    rows = coded.select("id", F.size("ids").alias("n"), "ids", words.alias("words"))
+    return EncodedSets(rows, universe, n_words)
+
+
+def _packed_word(ids_col: str, w: int) -> F.Column:
+    """Bits 64w..64w+63 of a set of ranks as one long."""
+    return F.expr(f"aggregate(filter({ids_col}, x -> x div 64 = {w}), 0L, "
+                  f"(acc, x) -> acc | shiftleft(1L, x % 64))")
+
+
+def _overlap(enc: EncodedSets, a: str, b: str) -> F.Column:
+    """|A and B| of two encoded sets, by bit counts of packed words or by array intersection."""
+    if enc.n_words:
+        total = None
+        for w in range(enc.n_words):
+            part = F.bit_count(F.col(f"{a}.words")[w].bitwiseAND(F.col(f"{b}.words")[w]))
+            total = part if total is None else total + part
+        return total
+    return F.size(F.array_intersect(F.col(f"{a}.ids"), F.col(f"{b}.ids")))
+
+
+def _checked_pairs(enc: EncodedSets, cand: DataFrame, t: float) -> DataFrame:
+    """Exact Tanimoto of candidate rows (a.*, b.*) in the stage that forms them;
+    only pairs reaching t are de-duplicated."""
+    common = _overlap(enc, "a", "b")
+    sim = common / (F.col("a.n") + F.col("b.n") - common)
+    hits = cand.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), sim.alias("similarity"))
+    return hits.where(F.col("similarity") >= F.lit(t)).dropDuplicates(["a", "b"])
+
+
 def set_similarity_join(items: DataFrame, id_col: str, set_col: str, t: float) -> DataFrame:
     """Exact all-pairs Tanimoto >= t over distinct-element sets, by prefix filtering.
 
     ``items`` has one row per id with a non-empty set. Output: a < b (ids),
-    similarity. Elements are ordered by ascending global frequency, so each
-    prefix holds the rarest elements and hot elements rarely join.
+    similarity. Elements are ranked by ascending global frequency, so each
+    prefix holds the rarest elements and hot elements rarely join. Candidate
+    rows carry both sets, so the exact check happens where candidates are
+    formed: only pairs that reach t leave the join stage, and candidate pairs
+    are never shuffled.
     """
     if not 0 < t <= 1:
         raise ValueError("threshold must be in (0, 1]")
-    sets = items.select(F.col(id_col).alias("id"), F.col(set_col).alias("s"))
-    elems = sets.select("id", F.explode("s").alias("e"))
-    freq = elems.groupBy("e").agg(F.count(F.lit(1)).alias("f"))
-    ordered = (elems.join(freq, "e")
-               .groupBy("id")
-               .agg(F.array_sort(F.collect_list(F.struct("f", "e"))).alias("o")))
-    size = F.size("o")
-    prefixes = ordered.select(
-        "id", size.alias("n"),
-        F.explode(F.slice("o", F.lit(1), _prefix_length(size, t))).alias("p"))
-    prefixes = prefixes.select("id", "n", F.col("p.e").alias("e"))
+    enc = encode_sets(items, id_col, set_col)
+    carried = ["words"] if enc.n_words else ["ids"]
+    prefixes = enc.rows.select(
+        "id", "n", *carried, F.explode(F.slice("ids", F.lit(1), _prefix_length(F.col("n"), t))).alias("e"))
     a, b = prefixes.alias("a"), prefixes.alias("b")
     cand = a.join(b, (F.col("a.e") == F.col("b.e")) & (F.col("a.id") < F.col("b.id"))
                   & (F.lit(t) * F.col("a.n") <= F.col("b.n") + F.lit(_EPS))
                   & (F.lit(t) * F.col("b.n") <= F.col("a.n") + F.lit(_EPS)))
-    cand = cand.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
-    return _verify(cand, sets, t)
-
-
-def _verify(cand: DataFrame, sets: DataFrame, t: float) -> DataFrame:
-    sa = sets.select(F.col("id").alias("a"), F.col("s").alias("sa"))
-    sb = sets.select(F.col("id").alias("b"), F.col("s").alias("sb"))
-    scored = cand.join(sa, "a").join(sb, "b").select(
-        "a", "b", S.tanimoto(F.col("sa"), F.col("sb")).alias("similarity"))
-    return scored.where(F.col("similarity") >= F.lit(t))
+    return _checked_pairs(enc, cand, t)
 
 
 def minhash_bands(t: float, recall: float = 0.99, max_hashes: int = 200) -> tuple[int, int]:
@@ -125,18 +185,18 @@ def approx_set_similarity_join(items: DataFrame, id_col: str, set_col: str, t: f
     if not 0 < t <= 1:
         raise ValueError("threshold must be in (0, 1]")
     rows, bands = minhash_bands(t, recall)
-    sets = items.select(F.col(id_col).alias("id"), F.col(set_col).alias("s"))
+    enc = encode_sets(items, id_col, set_col)
+    carried = ["words"] if enc.n_words else ["ids"]
     sig = F.transform(F.sequence(F.lit(seed), F.lit(seed + rows * bands - 1)),
-                      lambda k: F.array_min(F.transform(F.col("s"), lambda e: F.xxhash64(e, k))))
+                      lambda k: F.array_min(F.transform(F.col("ids"), lambda e: F.xxhash64(e, k))))
     keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                        lambda j: F.xxhash64(F.slice(F.col("_sig"), j * rows + 1, rows)))
-    banded = (sets.withColumn("_sig", sig)
-              .select("id", F.posexplode(keys).alias("band", "key")))
+    banded = (enc.rows.withColumn("_sig", sig)
+              .select("id", "n", *carried, F.posexplode(keys).alias("band", "key")))
     a, b = banded.alias("a"), banded.alias("b")
-    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                   & (F.col("a.id") < F.col("b.id")))
-            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
-    return _verify(cand, sets, t)
+    cand = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
+                  & (F.col("a.id") < F.col("b.id")))
+    return _checked_pairs(enc, cand, t)
 
 
 def structure_items(molecules: DataFrame, width: int = S.SHINGLE_WIDTH) -> DataFrame:

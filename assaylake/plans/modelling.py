@@ -136,19 +136,30 @@ def train_structure_model(spark: SparkSession, scored: DataFrame, model_name: st
     return out_dir
 
 
-def score_structures(spark: SparkSession, frame: DataFrame, model_path: str,
-                     smiles_col: str = "smiles") -> DataFrame:
-    """Add ``pic50`` predicted by a stored structure model (feature list applied in order)."""
+def load_structure_scorer(spark: SparkSession, model_path: str):
+    """(model, kept bucket per feature) of a stored structure model."""
     model, names = M.load_model(spark, model_path)
     prefix = FP.KIND_PREFIX[STRUCTURE_KIND]
     bits = [int(n[len(prefix):]) if n.startswith(prefix) and n[len(prefix):].isdigit() else None
             for n in names]
+    return model, bits
+
+
+def score_with(frame: DataFrame, scorer, smiles_col: str = "smiles") -> DataFrame:
+    """Add ``pic50`` from a loaded structure scorer (narrow: one projection and the model)."""
+    model, bits = scorer
     vec = frame.withColumn("_bits", structure_bits(smiles_col)).withColumn(
         "features", FP.align_features("_bits", bits)).drop("_bits")
     scored = model.transform(M.with_vectors(vec))
     return scored.withColumnRenamed("prediction", "pic50").drop("vec", "features")
 
 
+def score_structures(spark: SparkSession, frame: DataFrame, model_path: str,
+                     smiles_col: str = "smiles") -> DataFrame:
+    """Add ``pic50`` predicted by a stored structure model (feature list applied in order)."""
+    return score_with(frame, load_structure_scorer(spark, model_path), smiles_col)
+
+
 def score_molecule_files(spark: SparkSession, lines: DataFrame, model_path: str, out_dir: str) -> DataFrame:
     """One prediction per parsed line (generated ids included), written as a table."""
     M.load_model(spark, model_path)
@@ -175,41 +186,54 @@ def optimise_leads(spark: SparkSession, runs: DataFrame, fragments: DataFrame, s
     """Closed loop over all runs and lanes at once: propose, score, accept.
 
     ``scorers`` maps model_name to a stored structure model. Lane state is
-    one row per (run, lane); each iteration proposes an edit per active
-    lane, scores it with the run's model and applies one step of the lane
-    policy. Rules passed is 4 for a structure that passes the syntax check,
-    else 0. Lineage is cut with checkpoints every few iterations.
+    one row per (run, lane); each iteration proposes an edit per lane, scores
+    it with the run's model and applies one step of the lane policy to lanes
+    still within their run's planned iterations. Rules passed is 4 for a
+    structure that passes the syntax check, else 0.
+
+    The runs of one model form one chain: every iteration is a projection of
+    the previous one (propose, score and step are row-wise, the fragment
+    library is broadcast), so the plan grows linearly and is cut with a
+    reliable checkpoint every ``checkpoint_every`` iterations.
     """
+    checkpoint_root(spark)
     runs = runs.select("run_id", "model_name", "start_smiles", "start_score", "lanes", "iterations").cache()
-    spark.sparkContext.setCheckpointDir(spark.sparkContext.getCheckpointDir() or checkpoint_root(spark))
-    state = (R.lane_start_states(runs).join(runs.select("run_id", "model_name", "iterations"), "run_id")
-             .select("run_id", "lane", "model_name", "iterations",
-                     F.struct(F.col("base_score").alias("b"), F.col("base_smiles").alias("bs"),
-                              F.lit(0).alias("bi"), F.lit(0).alias("k"),
-                              F.array().cast(R._EMIT).alias("emits")).alias("st"))
-             .join(runs.select("run_id", "start_score"), "run_id"))
-    max_iter = runs.agg(F.max("iterations")).first()[0] or 0
+    library = ED.fragment_library(fragments)
     step = R._step(policy, F.col("start_score"))
-    for it in range(1, max_iter + 1):
-        active = state.where(F.col("iterations") >= it)
-        props = ED.propose_edits(active.select("run_id", "lane", F.lit(it).alias("iteration"),
-                                               F.col("st.bs").alias("base_smiles"), "model_name"),
-                                 fragments, seed)
-        scored = None
-        for model_name, path in scorers.items():
-            part = score_structures(spark, props.where(F.col("model_name") == model_name), path)
-            scored = part if scored is None else scored.unionByName(part)
-        rules = F.when(S.valid_structure(F.col("smiles")), F.lit(4)).otherwise(F.lit(0))
-        scored = scored.select("run_id", "lane", F.struct(
-            F.lit(it).alias("iteration"), F.col("smiles"), F.col("pic50").alias("score"),
-            rules.alias("rules_passed")).alias("p"))
-        moved = active.join(scored, ["run_id", "lane"]).withColumn("st", step(F.col("st"), F.col("p"))).drop("p")
-        idle = state.where(F.col("iterations") < it)
-        state = moved.unionByName(idle)
-        if it % checkpoint_every == 0:
-            state = state.checkpoint()
-    lanes = state.select("run_id", "lane", "st")
+    rules = F.when(S.valid_structure(F.col("smiles")), F.lit(4)).otherwise(F.lit(0))
+    finals = []
+    for model_name, path in sorted(scorers.items()):
+        mine = runs.where(F.col("model_name") == F.lit(model_name))
+        max_iter = mine.agg(F.max("iterations")).first()[0] or 0
+        if not max_iter:
+            continue
+        scorer = load_structure_scorer(spark, path)
+        state = (R.lane_start_states(mine).join(mine.select("run_id", "iterations", "start_score"), "run_id")
+                 .select("run_id", "lane", "iterations", "start_score",
+                         F.struct(F.col("base_score").alias("b"), F.col("base_smiles").alias("bs"),
+                                  F.lit(0).alias("bi"), F.lit(0).alias("k"),
+                                  F.array().cast(R._EMIT).alias("emits")).alias("st")))
+        for it in range(1, max_iter + 1):
+            bases = state.select("*", F.lit(it).alias("iteration"), F.col("st.bs").alias("base_smiles"))
+            props = score_with(ED.propose_edits(bases, fragments, seed, library), scorer)
+            proposal = F.struct(F.lit(it).alias("iteration"), F.col("smiles"),
+                                F.col("pic50").alias("score"), rules.alias("rules_passed"))
+            moved = F.when(F.col("iterations") >= F.lit(it), step(F.col("st"), proposal)).otherwise(F.col("st"))
+            state = props.select("run_id", "lane", "iterations", "start_score", moved.alias("st"))
+            if it % checkpoint_every == 0 or it == max_iter:
+                # Persist first so that the checkpoint write does not recompute the chain.
+                kept = state.persist()
+                state = kept.checkpoint()
+                kept.unpersist()
+        finals.append(state.select("run_id", "lane", "st"))
+    if not finals:
+        raise ValueError("no run has a stored scorer")
+    lanes = finals[0]
+    for extra in finals[1:]:
+        lanes = lanes.unionByName(extra)
     results = R.final_rows(lanes).unionByName(R.emitted_rows(lanes))
     sinks.write_table(results, f"{out_dir}/results", partition_by=["kind"])
     return spark.read.parquet(f"{out_dir}/results").select(
         "run_id", "kind", "lane", "iteration", "smiles", "score")
+
+
