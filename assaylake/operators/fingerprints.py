@@ -75,7 +75,10 @@ def model_feature_bits(model_features: DataFrame, model_name: str) -> tuple[str,
 
 def align_features(on_bits_col: str, bits: list[int | None]):
     """features[j] = 1 when bit j is on, else 0 (None bits are always 0)."""
-    wanted = F.array(*[F.lit(-1 if b is None else b) for b in bits]) if bits else F.array().cast("array<int>")
+    # One array literal, written as SQL text: building it element by element
+    # costs a call per feature on the driver.
+    values = ", ".join(str(-1 if b is None else int(b)) for b in bits)
+    wanted = F.expr(f"array({values})") if bits else F.array().cast("array<int>")
     on = F.col(on_bits_col)
     return F.transform(wanted, lambda b: F.when((b >= 0) & F.array_contains(on, b), 1).otherwise(0))
 

@@ -182,7 +182,7 @@ def propose_from_start(runs: DataFrame, fragments: DataFrame, seed: int = 42) ->
 
 def optimise_leads(spark: SparkSession, runs: DataFrame, fragments: DataFrame, scorers: dict[str, str],
                    out_dir: str, policy: R.AcceptancePolicy = R.AcceptancePolicy(), seed: int = 42,
-                   checkpoint_every: int = 10) -> DataFrame:
+                   checkpoint_every: int = 1) -> DataFrame:
     """Closed loop over all runs and lanes at once: propose, score, accept.
 
     ``scorers`` maps model_name to a stored structure model. Lane state is
@@ -193,8 +193,9 @@ def optimise_leads(spark: SparkSession, runs: DataFrame, fragments: DataFrame, s
 
     The runs of one model form one chain: every iteration is a projection of
     the previous one (propose, score and step are row-wise, the fragment
-    library is broadcast), so the plan grows linearly and is cut with a
-    reliable checkpoint every ``checkpoint_every`` iterations.
+    library is broadcast). The lane state is one small row per lane, so it
+    is written below ``out_dir`` after every iteration by default: the plan
+    of each step stays short and a lost executor costs one step.
     """
     checkpoint_root(spark)
     runs = runs.select("run_id", "model_name", "start_smiles", "start_score", "lanes", "iterations").cache()
@@ -221,10 +222,10 @@ def optimise_leads(spark: SparkSession, runs: DataFrame, fragments: DataFrame, s
             moved = F.when(F.col("iterations") >= F.lit(it), step(F.col("st"), proposal)).otherwise(F.col("st"))
             state = props.select("run_id", "lane", "iterations", "start_score", moved.alias("st"))
             if it % checkpoint_every == 0 or it == max_iter:
-                # Persist first so that the checkpoint write does not recompute the chain.
-                kept = state.persist()
-                state = kept.checkpoint()
-                kept.unpersist()
+                # A written table cuts the lineage with one job per step.
+                step_dir = f"{out_dir}/lanes/model={model_name}/iteration={it}"
+                state.write.mode("overwrite").parquet(step_dir)
+                state = spark.read.parquet(step_dir)
         finals.append(state.select("run_id", "lane", "st"))
     if not finals:
         raise ValueError("no run has a stored scorer")
