@@ -1,6 +1,7 @@
 """Keyed upsert tables and stream jobs: order-free, batch-free, restart-safe."""
 
 import datetime
+import math
 import os
 import tempfile
 
@@ -18,8 +19,12 @@ from conftest import data_root
 T0 = datetime.datetime(2024, 1, 1)
 
 
+def _norm(v):
+    return "NaN" if isinstance(v, float) and math.isnan(v) else v
+
+
 def _rows(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
 
 
 def _acts(spark, rows):
