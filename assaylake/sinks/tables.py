@@ -25,6 +25,19 @@ def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",") ->
     return path
 
 
+METRIC_REPORT = "model_name string, stage string, fold int, metric string, value double"
+
+
+def write_metrics(report: DataFrame, path: str, model_name: str) -> str:
+    """Append a long-form metric report (stage, fold, metric, value) of one
+    model to the report table at ``path``, partitioned by model."""
+    rows = report.select(F.lit(model_name).alias("model_name"), "stage",
+                         F.col("fold").cast("int").alias("fold"), "metric",
+                         F.col("value").cast("double").alias("value"))
+    rows.write.mode("append").partitionBy("model_name").parquet(path)
+    return path
+
+
 def read_nonempty(spark: SparkSession, path: str, what: str) -> DataFrame:
     """Read a Parquet table, failing when it is missing, unreadable or empty."""
     try:
