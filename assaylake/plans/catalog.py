@@ -24,7 +24,7 @@ from assaylake.operators import targets as TG
 from assaylake.operators import training as TR
 from assaylake.sources.tables import Tables
 
-# Default parameters: the reference target and model of the catalogue, the
+# Default parameters: the example target and model of the catalogue, the
 # PubChem fingerprint kind, a network of 100 nodes and a similarity cut of 0.8.
 DEFAULTS = {
     "target_id": "TGT000000025",

@@ -46,16 +46,28 @@ class KeyedTable:
     """Current rows by key under ``path``, with a given row schema and merge."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
-                 reduce: Reducer, n_buckets: int = 64):
+                 reduce: Reducer, n_buckets: int = 64, bucket_by: list[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.reduce = reduce
         self.n_buckets = n_buckets
+        # Bucketing on a prefix of the key keeps rows that are read together
+        # (all proposals of one lane, say) in one bucket.
+        self.bucket_by = list(bucket_by or keys)
 
     def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.n_buckets)).cast("int")
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_by]), F.lit(self.n_buckets)).cast("int")
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """Current rows whose ``bucket_by`` columns match a row of ``wanted``,
+        reading only the buckets those rows fall in."""
+        touched = sorted(int(r["bucket"]) for r in
+                         wanted.select(self._bucket().alias("bucket")).distinct().collect())
+        if not touched:
+            return self.spark.createDataFrame([], self.schema)
+        return self._read(self._current_versions(touched)).join(wanted, self.bucket_by, "left_semi")
 
     def _current_versions(self, buckets: list[int] | None = None) -> dict[int, int]:
         try:

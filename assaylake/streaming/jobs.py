@@ -204,7 +204,7 @@ def stream_proposal_replay(spark: SparkSession, runs: DataFrame, deliveries: str
     """
     runs = runs.select("run_id", "start_smiles", "start_score", "lanes").cache()
     proposals = KeyedTable(spark, f"{target}/proposals", PROPOSAL_STATE, ["run_id", "lane", "iteration"],
-                           latest_by(["run_id", "lane", "iteration"], []), n_buckets)
+                           latest_by(["run_id", "lane", "iteration"], []), n_buckets, bucket_by=_LANE)
     lanes = KeyedTable(spark, f"{target}/lanes", LANE_STATE, _LANE,
                        latest_by(_LANE, ["n_seen"]), n_buckets)
 
@@ -212,7 +212,7 @@ def stream_proposal_replay(spark: SparkSession, runs: DataFrame, deliveries: str
         fresh = R.distinct_proposals(batch).select(*[f.name for f in PROPOSAL_STATE.fields])
         proposals.merge(fresh, batch_id)
         touched = fresh.select(*_LANE).distinct()
-        lane_props = proposals.current().join(touched, _LANE, "left_semi")
+        lane_props = proposals.rows_for(touched)
         counts = lane_props.groupBy(*_LANE).agg(F.count(F.lit(1)).alias("n_seen"))
         replayed = (R.replay_lanes(runs.join(touched.select("run_id").distinct(), "run_id", "left_semi"),
                                    lane_props, policy)
