@@ -13,6 +13,7 @@ Decoding copies slices of one byte string by a table of offsets.
 from __future__ import annotations
 
 import json
+import os
 import unicodedata
 from collections.abc import Iterator
 
@@ -265,6 +266,11 @@ def token_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def tokenised_documents(spark: SparkSession, folder: str, tokenizer_path: str) -> DataFrame:
+def default_tokenizer() -> str:
+    """The word-end vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def tokenised_documents(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """Token digests of every document of the corpus."""
-    return token_digests(read_table(spark, folder, "documents"), tokenizer_path)
+    return token_digests(read_table(spark, folder, "documents"), tokenizer_path or default_tokenizer())

@@ -128,19 +128,20 @@ def mixed_rows(mixed: DataFrame) -> DataFrame:
 
     A document is repeated for every whole time it is taken; a part takes its
     first words. Documents of which nothing is taken go, except those without
-    any word, which cost nothing and stay once.
+    any word, which cost nothing and stay once. An ``n_chars`` column follows
+    the text of the parts.
     """
     size, taken = F.col("size"), F.col("taken")
     copies = F.when(size == 0, 1).otherwise(F.ceil(taken / size)).cast("int")
     part = F.when((F.col("_copy") * size > taken), taken - (F.col("_copy") - 1) * size)
     pieces = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    head = F.array_join(F.slice(pieces, 1, part.cast("int")), "")
-    return (
-        mixed.where(copies > 0)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-        .withColumn("text", F.when(part.isNull(), F.col("text")).otherwise(head))
-        .drop("_copy", "size", "source_size", "target", "taken")
-    )
+    head = F.array_join(F.slice(pieces, 1, F.col("_part").cast("int")), "")
+    rows = (mixed.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).withColumn("_part", part)
+            .withColumn("text", F.when(F.col("_part").isNull(), F.col("text")).otherwise(head)))
+    if "n_chars" in mixed.columns:
+        rows = rows.withColumn("n_chars", F.when(F.col("_part").isNull(), F.col("n_chars"))
+                               .otherwise(F.char_length("text").cast("long")))
+    return rows.drop("_copy", "_part", "size", "source_size", "target", "taken")
 
 
 def cycle_weights(sources: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0)) -> DataFrame:

@@ -205,10 +205,13 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 
 def keep_one_per_group(docs: DataFrame, **settings) -> DataFrame:
-    """The documents that come first in their group of near duplicates, with all their columns."""
+    """The documents that come first in their group of near duplicates, with all their columns.
+
+    Of rows that repeat a document id one is kept.
+    """
     groups = group_near_duplicates(docs, **settings)
     first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(materialise(first, "simhash-kept"), "doc_id", "left_semi")
+    return docs.join(materialise(first, "simhash-kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

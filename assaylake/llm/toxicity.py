@@ -205,9 +205,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents that the model does not take for toxic, with all their columns."""
-    scored = docs.withColumn("_toxicity", score_column(F.col("text"), fit_on_labels(docs, labels)))
+    scored = docs.withColumn("_toxicity", score_column(F.col("text"), model))
     return scored.where("_toxicity < 0.5").drop("_toxicity")
 
 
