@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.llm.tables import materialise, read_table
+from assaylake.llm.tables import by_merge, materialise, read_table
 
 WINDOW_LINES = 3
 
@@ -65,7 +65,7 @@ def drop_repeated_passages(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFr
     kept = F.array_except(F.sequence(F.lit(0), F.size(text_lines) - 1), F.col("_covered"))
     shortened = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")
     hit = F.col("_covered").isNotNull() & F.col("text").isNotNull()
-    joined = (docs.drop("lines_removed").join(covered, F.col("doc_id") == F.col("_doc_id"), "left")
+    joined = (docs.drop("lines_removed").join(by_merge(covered), F.col("doc_id") == F.col("_doc_id"), "left")
               .withColumn("_lines", F.when(hit, text_lines))
               .withColumn("text", F.when(hit, shortened).otherwise(F.col("text")))
               .withColumn("lines_removed", F.when(hit, F.size("_covered")).otherwise(0)))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.llm.spans import matches, replaced
-from assaylake.llm.tables import materialise, read_table
+from assaylake.llm.tables import by_merge, materialise, read_table
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
@@ -150,7 +150,7 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     text, places = F.col("text"), F.col("_places")
     new = F.transform(places, lambda v: F.coalesce(F.try_element_at(F.col("_map"), v), v))
     hit = F.col("_map").isNotNull() & text.isNotNull()
-    result = (docs.drop("replaced").join(maps, F.col("doc_id") == F.col("_doc_id"), "left")
+    result = (docs.drop("replaced").join(by_merge(maps), F.col("doc_id") == F.col("_doc_id"), "left")
               .withColumn("_places", F.when(hit, matches(text, ANY_KIND)))
               .withColumn("text", F.when(hit, replaced(text, ANY_KIND, new)).otherwise(text))
               .withColumn("replaced", F.coalesce(F.size(F.filter(

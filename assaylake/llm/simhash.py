@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.llm.components import connected_components
-from assaylake.llm.tables import materialise, read_table
+from assaylake.llm.tables import by_merge, materialise, read_table
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -211,7 +211,7 @@ def keep_one_per_group(docs: DataFrame, **settings) -> DataFrame:
     """
     groups = group_near_duplicates(docs, **settings)
     first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(materialise(first, "simhash-kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(by_merge(materialise(first, "simhash-kept")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

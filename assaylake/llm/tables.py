@@ -31,3 +31,12 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
 def count_words(text: Column) -> Column:
     """Number of words of a text, 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def by_merge(df: DataFrame) -> DataFrame:
+    """Join this table by merging, whatever its size.
+
+    For joins of whole texts with a table that grows with them: their cost then
+    grows in proportion, without a jump where the table outgrows a broadcast.
+    """
+    return df.hint("merge")
