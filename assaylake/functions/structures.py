@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 SHINGLE_WIDTH = 3
 # Characters a structure string may contain.
-STRUCTURE_CHARACTERS = r"^[A-Za-z0-9@+\-\[\]()=#$/\\%.:*]+$"
+STRUCTURE_CHARACTERS = r"^[A-Za-z0-9@+\-\[\]()=#$/\\%.:*]+\z"
 # Drug-likeness bounds (inclusive): molecular weight, logP, H donors, H acceptors.
 DRUGLIKE_BOUNDS = {"mw": 500.0, "logp": 5.0, "num_h_donors": 5.0, "num_h_acceptors": 10.0}
 

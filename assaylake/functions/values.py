@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space at either end: ASCII white space plus Unicode separators.
-UNICODE_EDGE_BLANKS = r"^[\s\pZ]+|[\s\pZ]+$"
+# White space at either end: ASCII white space plus Unicode separators and next line.
+UNICODE_EDGE_BLANKS = r"^[\s\pZ\x85]+|[\s\pZ\x85]+\z"
 # A plain decimal number: sign, ASCII digits, optional fraction, optional exponent.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Class thresholds (nM) and the value cap used by potency curation.
 ACTIVE_AT_MOST = 1000.0

@@ -30,6 +30,16 @@ def require_columns(df: DataFrame, required: list[str]) -> DataFrame:
     return df
 
 
+def deliveries_of_target(activities: DataFrame, target_id: str) -> DataFrame:
+    """All deliveries of the activities that were ever reported for a target.
+
+    The target filter reaches the scan; deliveries that moved an activity to
+    another target come along, so the current one is still found among them.
+    """
+    ids = activities.where(F.col("target_id") == F.lit(target_id)).select("activity_id").distinct()
+    return activities.join(ids, "activity_id", "left_semi")
+
+
 def current_activities(activities: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per activity_id: the delivery with the greatest loaded_at.
 

@@ -54,39 +54,19 @@ def best_molecule(scored: DataFrame) -> DataFrame:
     return best.select("model_name", "b.score_id", "b.smiles", "b.pic50")
 
 
-# A group whose values take at most this many distinct numbers has its exact
-# quantiles computed in one task from (value, count) pairs; larger groups use
-# the bucketed exact ranks of ``ranking``.
-IN_TASK_DISTINCT_VALUES = 100_000
-
-
 def quartile_cuts(nodes: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Exact, linearly interpolated 25/50/75 percentiles of node pic50.
 
-    Values are first counted per (group, value), combined map-side. Groups
-    with few distinct values feed those counts to Spark's exact
-    ``percentile`` (its buffer holds one entry per distinct value, bounded
-    by ``IN_TASK_DISTINCT_VALUES``); the rest, at most
-    (distinct pairs / bound) groups, go through bucketed exact ranks so no
-    hot group is gathered in one task. Ungrouped input always gives one row
-    (n = 0 and null cuts when empty).
+    Values are counted per group and ranked bucket by bucket, so that no hot
+    group is gathered in one task. Ungrouped input always gives one row (n = 0
+    and null cuts when empty).
     """
     groups = list(group_cols or [])
-    gcols = groups or ["_one"]
     base = nodes.where(F.col("pic50").isNotNull())
     if not groups:
         base = base.withColumn("_one", F.lit(1))
-    counts = base.groupBy(*gcols, "pic50").agg(F.count(F.lit(1)).alias("cnt"))
-    sizes = counts.groupBy(*gcols).agg(F.count(F.lit(1)).alias("_values"))
-    # Bounded by (distinct pairs / IN_TASK_DISTINCT_VALUES) rows.
-    big = F.broadcast(sizes.where(F.col("_values") > F.lit(IN_TASK_DISTINCT_VALUES)).select(*gcols))
-    small = counts.join(big, gcols, "left_anti").groupBy(*gcols).agg(
-        F.sum("cnt").alias("n"), F.percentile("pic50", F.lit(QUARTILES), F.col("cnt")).alias("_q"))
-    small = small.select(*gcols, "n", *[F.col("_q")[i].alias(f"q{i + 1}") for i in range(3)])
-    hot_rows = base.join(big, gcols, "left_semi")
-    index = ranking.value_index(hot_rows, gcols, "pic50")
-    hot = ranking.interpolated_quantiles(index, QUARTILES).select(*gcols, "n", "q1", "q2", "q3")
-    cuts = small.unionByName(hot)
+    index = ranking.value_index(base, groups or ["_one"], "pic50")
+    cuts = ranking.interpolated_quantiles(index, QUARTILES)
     if groups:
         return cuts.select(*groups, "n", "q1", "q2", "q3")
     one = nodes.sparkSession.range(1).select(F.lit(1).alias("_one"))

@@ -72,72 +72,60 @@ def _prefix_length(size, t: float):
     return size - F.ceil(F.lit(t) * size - F.lit(_EPS)) + 1
 
 
-# Sets over a universe of at most this many distinct elements are packed into
-# 64-bit words and compared with bit counts; larger universes compare arrays.
-MAX_PACKED_ELEMENTS = 64 * 64
-# The element dictionary is broadcast only below this many entries.
-MAX_BROADCAST_DICTIONARY = 1_000_000
+# The most frequent elements of a set are packed into this many 64-bit words and
+# compared with bit counts; the rarer ones stay a short list beside them.
+PACKED_WORDS = 16
 
 
 @dataclass
 class EncodedSets:
     """Sets re-coded as dense element ranks (rarest element = 0).
 
-    ``rows``: id, n (set size), ids (sorted ranks), words (packed bitmap when
-    the universe is small, else null). ``universe``: number of distinct elements.
+    ``rows``: id, n (set size), ids (sorted ranks), words (bitmap of the
+    frequent elements) and rare (ranks of the others).
     """
 
     rows: DataFrame
-    universe: int
-    n_words: int
 
 
 def encode_sets(items: DataFrame, id_col: str, set_col: str) -> EncodedSets:
     """Rank elements by ascending frequency and re-code every set.
 
     Ranks come from a global row number that is computed without ordering
-    the dictionary in one task; the dictionary is joined back by broadcast
-    only when its counted size is below ``MAX_BROADCAST_DICTIONARY``.
+    the dictionary in one task.
     """
     sets = items.select(F.col(id_col).alias("id"), F.col(set_col).alias("s"))
     elems = sets.select("id", F.explode("s").alias("e"))
     freq = elems.groupBy("e").agg(F.count(F.lit(1)).alias("f"))
     ranked = ranking.global_row_number(freq, [], "f", ["e"], name="r").select(
         "e", (F.col("r") - 1).cast("int").alias("r")).cache()
-    universe = ranked.count()
-    dictionary = F.broadcast(ranked) if universe <= MAX_BROADCAST_DICTIONARY else ranked
-    coded = (elems.join(dictionary, "e")
+    first_packed = ranked.count() - 64 * PACKED_WORDS
+    coded = (elems.join(ranked, "e")
              .groupBy("id").agg(F.array_sort(F.collect_list("r")).alias("ids")))
-    n_words = (universe + 63) // 64 if universe <= MAX_PACKED_ELEMENTS else 0
-    if n_words:
-        words = F.array(*[_packed_word("ids", w) for w in range(n_words)])
-    else:
-        words = F.lit(None).cast("array<long>")
-    rows = coded.select("id", F.size("ids").alias("n"), "ids", words.alias("words"))
-    return EncodedSets(rows, universe, n_words)
+    words = F.array(*[_packed_word("ids", first_packed + 64 * w) for w in range(PACKED_WORDS)])
+    rare = F.filter("ids", lambda r: r < F.lit(first_packed))
+    return EncodedSets(coded.select("id", F.size("ids").alias("n"), "ids", words.alias("words"), rare.alias("rare")))
 
 
-def _packed_word(ids_col: str, w: int) -> F.Column:
-    """Bits 64w..64w+63 of a set of ranks as one long."""
-    return F.expr(f"aggregate(filter({ids_col}, x -> x div 64 = {w}), 0L, "
-                  f"(acc, x) -> acc | shiftleft(1L, x % 64))")
+def _packed_word(ids_col: str, first: int) -> F.Column:
+    """The 64 ranks from ``first`` on as the bits of one long."""
+    return F.expr(f"aggregate(filter({ids_col}, x -> x >= {first} and x < {first + 64}), 0L, "
+                  f"(acc, x) -> acc | shiftleft(1L, x - {first}))")
 
 
-def _overlap(enc: EncodedSets, a: str, b: str) -> F.Column:
-    """|A and B| of two encoded sets, by bit counts of packed words or by array intersection."""
-    if enc.n_words:
-        total = None
-        for w in range(enc.n_words):
-            part = F.bit_count(F.col(f"{a}.words")[w].bitwiseAND(F.col(f"{b}.words")[w]))
-            total = part if total is None else total + part
-        return total
-    return F.size(F.array_intersect(F.col(f"{a}.ids"), F.col(f"{b}.ids")))
+def _overlap(a: str, b: str) -> F.Column:
+    """|A and B| of two encoded sets: shared bits of the packed words plus shared rare elements."""
+    total = F.when((F.size(f"{a}.rare") > 0) & (F.size(f"{b}.rare") > 0),
+                   F.size(F.array_intersect(F.col(f"{a}.rare"), F.col(f"{b}.rare")))).otherwise(0)
+    for w in range(PACKED_WORDS):
+        total = total + F.bit_count(F.col(f"{a}.words")[w].bitwiseAND(F.col(f"{b}.words")[w]))
+    return total
 
 
-def _checked_pairs(enc: EncodedSets, cand: DataFrame, t: float) -> DataFrame:
+def _checked_pairs(cand: DataFrame, t: float) -> DataFrame:
     """Exact Tanimoto of candidate rows (a.*, b.*) in the stage that forms them;
     only pairs reaching t are de-duplicated."""
-    common = _overlap(enc, "a", "b")
+    common = _overlap("a", "b")
     sim = common / (F.col("a.n") + F.col("b.n") - common)
     hits = cand.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), sim.alias("similarity"))
     return hits.where(F.col("similarity") >= F.lit(t)).dropDuplicates(["a", "b"])
@@ -156,27 +144,27 @@ def set_similarity_join(items: DataFrame, id_col: str, set_col: str, t: float) -
     if not 0 < t <= 1:
         raise ValueError("threshold must be in (0, 1]")
     enc = encode_sets(items, id_col, set_col)
-    carried = ["words"] if enc.n_words else ["ids"]
+    carried = ["words", "rare"]
     prefixes = enc.rows.select(
         "id", "n", *carried, F.explode(F.slice("ids", F.lit(1), _prefix_length(F.col("n"), t))).alias("e"))
     a, b = prefixes.alias("a"), prefixes.alias("b")
     cand = a.join(b, (F.col("a.e") == F.col("b.e")) & (F.col("a.id") < F.col("b.id"))
                   & (F.lit(t) * F.col("a.n") <= F.col("b.n") + F.lit(_EPS))
                   & (F.lit(t) * F.col("b.n") <= F.col("a.n") + F.lit(_EPS)))
-    return _checked_pairs(enc, cand, t)
+    return _checked_pairs(cand, t)
 
 
-def minhash_bands(t: float, recall: float = 0.99, max_hashes: int = 200) -> tuple[int, int]:
+def minhash_bands(t: float, recall: float = 0.99) -> tuple[int, int]:
     """Rows per band r and band count b so that a pair at similarity t collides
-    in at least one band with probability >= recall."""
-    for rows in range(8, 0, -1):
-        p = t ** rows
-        if p >= 1:
-            return rows, 1
-        bands = math.ceil(math.log(1 - recall) / math.log(1 - p))
-        if rows * bands <= max_hashes:
-            return rows, max(bands, 1)
-    return 1, max_hashes
+    in at least one band with probability >= recall.
+
+    Bands get as many rows as leave a pair at t one chance in five per band;
+    how many bands that takes follows from t alone.
+    """
+    if t >= 1:
+        return 8, 1
+    rows = next((r for r in range(8, 1, -1) if t ** r >= 0.2), 1)
+    return rows, math.ceil(math.log(1 - recall) / math.log1p(-t ** rows))
 
 
 def approx_set_similarity_join(items: DataFrame, id_col: str, set_col: str, t: float,
@@ -186,7 +174,7 @@ def approx_set_similarity_join(items: DataFrame, id_col: str, set_col: str, t: f
         raise ValueError("threshold must be in (0, 1]")
     rows, bands = minhash_bands(t, recall)
     enc = encode_sets(items, id_col, set_col)
-    carried = ["words"] if enc.n_words else ["ids"]
+    carried = ["words", "rare"]
     sig = F.transform(F.sequence(F.lit(seed), F.lit(seed + rows * bands - 1)),
                       lambda k: F.array_min(F.transform(F.col("ids"), lambda e: F.xxhash64(e, k))))
     keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
@@ -196,7 +184,7 @@ def approx_set_similarity_join(items: DataFrame, id_col: str, set_col: str, t: f
     a, b = banded.alias("a"), banded.alias("b")
     cand = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
                   & (F.col("a.id") < F.col("b.id")))
-    return _checked_pairs(enc, cand, t)
+    return _checked_pairs(cand, t)
 
 
 def structure_items(molecules: DataFrame, width: int = S.SHINGLE_WIDTH) -> DataFrame:

@@ -22,7 +22,7 @@ TRAINING_COLUMNS = ["activity_id", "molecule_id", "on_bits", "mw", "logp", "num_
 
 def target_records(activities: DataFrame, target_id: str) -> DataFrame:
     """Curated potency records of one target (current IC50 rows, no intermediates)."""
-    cur = curation.curate_potency(activities)
+    cur = curation.curate_potency(curation.deliveries_of_target(activities, target_id))
     return (cur.where(F.col("target_id") == F.lit(target_id))
             .select("activity_id", "molecule_id", "canonical_smiles", "bioactivity_class", "pic50"))
 

@@ -136,7 +136,8 @@ def parse_molecule_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_molecule_files(spark: SparkSession, root: str) -> DataFrame:
-    return MF.validate_molecule_files(_tables(spark, root).molecule_lines)
+    from assaylake.plans import jobs
+    return jobs.validate_molecule_files(spark, _tables(spark, root).molecule_lines, _work(spark, "validate_molecule_files"))
 
 
 # --- fingerprints and training tables ------------------------------------------
@@ -179,7 +180,9 @@ def feature_variance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def variance_filter(spark: SparkSession, root: str) -> DataFrame:
-    return FP.variance_filter(feature_variance(spark, root))
+    from assaylake.sinks import tables as sinks
+    path = sinks.write_table(FP.variance_filter(feature_variance(spark, root)), f"{_work(spark, 'variance_filter')}/features")
+    return spark.read.parquet(path)
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,7 @@ def curate_target_records(spark: SparkSession, activities: DataFrame, target_id:
     values with the reason; potency: capped pIC50 of active/inactive records.
     """
     C.require_columns(activities, C.REQUIRED_FOR_CURATION)
-    current = C.current_activities(activities)
+    current = C.current_activities(C.deliveries_of_target(activities, target_id))
     raw = current.where((F.col("target_id") == F.lit(target_id)) & V.is_ic50(F.col("standard_type")))
     sinks.write_table(raw, f"{out_dir}/raw")
     raw = spark.read.parquet(f"{out_dir}/raw")
@@ -97,7 +97,7 @@ def build_similarity_network(spark: SparkSession, scored: DataFrame, model_name:
 
     performance samples the most potent nodes; balanced takes an equal
     random quota from each potency level. Edges are the heaviest pairs
-    within the edge budget.
+    within the edge budget; pairs without a similarity come last.
     """
     nodes = network_nodes_of_model(scored, model_name).cache()
     if strategy == "performance":
@@ -115,7 +115,7 @@ def build_similarity_network(spark: SparkSession, scored: DataFrame, model_name:
     merged = NET.merge_pair_scores(pairs, top).cache()
     n_keep = NET.edge_budget(merged).first()["n_keep"]
     weighted = NET.hybrid_weight(merged, method, bias)
-    edges = (NET.select_edges(weighted, n_keep)
+    edges = (NET.heaviest_pairs(weighted, n_keep)
              .select("src", "dst", F.col("weight").alias("similarity")))
     sinks.write_table(edges, f"{out_dir}/edges")
     edges = spark.read.parquet(f"{out_dir}/edges")
@@ -133,3 +133,10 @@ def write_network_snapshot(spark: SparkSession, scored: DataFrame, model_name: s
     sinks.write_snapshot(spark, snapshot_root, model_name, strategy, nodes, edges)
     latest = sinks.load_snapshot(spark, snapshot_root, model_name, strategy, "edges")
     return latest.select("model_name", "strategy", "version", "src", "dst", "similarity")
+
+
+def validate_molecule_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Line counts by problem for every file; blank and invalid lines are written to quarantine."""
+    parsed = MF.parse_molecule_lines(lines)
+    sinks.write_table(MF.quarantined_lines(lines, parsed), f"{out_dir}/quarantine")
+    return MF.validate_molecule_files(lines, parsed)

@@ -58,7 +58,9 @@ def split_rows(rows: DataFrame, test_size: float = 0.2, seed: int = 42) -> tuple
 
 
 def fit(model_kind: str, rows: DataFrame, params: dict | None = None):
+    """Fit a model on the rows whose label is finite."""
     params = params or {}
+    rows = M.trainable(rows)
     if model_kind == "forest":
         return M.forest(**params).fit(M.with_vectors(rows))
     if model_kind == "boosted":
@@ -98,7 +100,10 @@ def train_potency_model(spark: SparkSession, rows: DataFrame, names: list[str],
     if model_kind not in M.MODEL_KINDS:
         raise ValueError(f"stored models are {sorted(M.MODEL_KINDS)}")
     train, test = split_rows(rows)
+    if grid and model_kind == "stacked":
+        raise ValueError("the stacked model has no grid; tune its learners one by one")
     estimator = M.forest() if model_kind == "forest" else M.boosted()
+    sinks.write_table(M.untrainable(rows), f"{out_dir}/left_out")
     params = {}
     report = []
     if grid:
@@ -173,7 +178,7 @@ def score_molecule_files(spark: SparkSession, lines: DataFrame, model_path: str,
 def propose_from_start(runs: DataFrame, fragments: DataFrame, seed: int = 42) -> DataFrame:
     """Edits proposed from each run's start structure for every lane and planned iteration."""
     bases = (R.lane_start_states(runs)
-             .join(runs.select("run_id", "iterations"), "run_id")
+             .join(runs.where(F.col("iterations") > 0).select("run_id", "iterations"), "run_id")
              .select("run_id", "lane", F.explode(F.sequence(F.lit(1), F.col("iterations"))).alias("iteration"),
                      "base_smiles"))
     return ED.propose_edits(bases, fragments, seed).select(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -19,12 +17,6 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     return path
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",") -> str:
-    """Write a CSV report (header, given separator)."""
-    df.write.mode("errorifexists").option("header", str(header).lower()).option("sep", sep).csv(path)
-    return path
-
-
 METRIC_REPORT = "model_name string, stage string, fold int, metric string, value double"
 
 
@@ -53,28 +45,39 @@ SNAPSHOT_KEYS = ["model_name", "strategy", "version"]
 STRATEGIES = ("performance", "balanced")
 
 
-def _existing_versions(spark: SparkSession, path: str, model_name: str, strategy: str) -> int:
-    if not os.path.exists(path.replace("file:", "")) and "://" not in path:
-        return 0
+def _table_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None where nothing was written yet; other read errors are raised."""
     try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _latest_version(spark: SparkSession, path: str, model_name: str, strategy: str) -> int:
+    existing = _table_if_there(spark, path)
+    if existing is None:
         return 0
-    latest = (existing.where((F.col("model_name") == model_name) & (F.col("strategy") == strategy))
-              .agg(F.max("version")).first()[0])
-    return int(latest or 0)
+    mine = existing.where((F.col("model_name") == model_name) & (F.col("strategy") == strategy))
+    return int(mine.agg(F.max("version")).first()[0] or 0)
 
 
 def write_snapshot(spark: SparkSession, root: str, model_name: str, strategy: str,
                    nodes: DataFrame, edges: DataFrame) -> int:
-    """Append nodes and edges as a new version for (model, strategy); older versions stay."""
+    """Append nodes and edges as a new version for (model, strategy); older versions stay.
+
+    A version counts only once it stands in the ``versions`` table, which is
+    written last. A number that an interrupted write has used is not used again.
+    """
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown sampling strategy {strategy!r}; use one of {STRATEGIES}")
-    version = _existing_versions(spark, f"{root}/edges", model_name, strategy) + 1
+    version = 1 + max(_latest_version(spark, f"{root}/{part}", model_name, strategy) for part in ("nodes", "edges"))
     tag = [F.lit(model_name).alias("model_name"), F.lit(strategy).alias("strategy"),
            F.lit(version).alias("version")]
     nodes.select("*", *tag).write.mode("append").partitionBy(*SNAPSHOT_KEYS).parquet(f"{root}/nodes")
     edges.select("*", *tag).write.mode("append").partitionBy(*SNAPSHOT_KEYS).parquet(f"{root}/edges")
+    spark.range(1).select(*tag).coalesce(1).write.mode("append").parquet(f"{root}/versions")
     return version
 
 
@@ -85,9 +88,8 @@ def load_snapshot(spark: SparkSession, root: str, model_name: str, strategy: str
         raise ValueError(f"unknown sampling strategy {strategy!r}; use one of {STRATEGIES}")
     table = read_nonempty(spark, f"{root}/{part}", f"snapshot {part}")
     mine = table.where((F.col("model_name") == model_name) & (F.col("strategy") == strategy))
-    if version is None:
-        version = mine.agg(F.max("version")).first()[0]
-    if version is None:
+    version = version or _latest_version(spark, f"{root}/versions", model_name, strategy)
+    if not version:
         raise FileNotFoundError(f"no snapshot for model {model_name!r} and strategy {strategy!r}")
     out = mine.where(F.col("version") == version)
     if out.isEmpty():

@@ -1,8 +1,10 @@
-"""Exact ranks and quantiles agree whichever path a group takes."""
+"""Exact ranks and quantiles."""
 
 import math
 import os
 
+import numpy as np
+
 from assaylake.operators import nodes as N
 from assaylake.operators import ranking
 from assaylake.sources.tables import read_table
@@ -14,16 +16,17 @@ def _cuts(df):
     return {r["model_name"]: (r["n"], r["q1"], r["q2"], r["q3"]) for r in df.collect()}
 
 
-def test_bucketed_and_in_task_quartiles_agree(spark, monkeypatch):
+def test_quartiles_of_groups_match_numpy(spark):
     scored = read_table(spark, os.path.join(data_root(), "sf0.01"), "scored_compounds")
     nodes = N.upsert_nodes(scored).cache()
-    in_task = _cuts(N.quartile_cuts(nodes, ["model_name"]))
-    monkeypatch.setattr(N, "IN_TASK_DISTINCT_VALUES", 5)
-    bucketed = _cuts(N.quartile_cuts(nodes, ["model_name"]))
-    assert set(in_task) == set(bucketed)
-    for k in in_task:
-        assert in_task[k][0] == bucketed[k][0]
-        assert all(math.isclose(a, b, rel_tol=1e-12) for a, b in zip(in_task[k][1:], bucketed[k][1:]))
+    cuts = _cuts(N.quartile_cuts(nodes, ["model_name"]))
+    values = {}
+    for row in nodes.where("pic50 is not null").collect():
+        values.setdefault(row["model_name"], []).append(row["pic50"])
+    assert set(cuts) == set(values)
+    for name, (n, *got) in cuts.items():
+        assert n == len(values[name])
+        assert all(math.isclose(a, b, rel_tol=1e-12) for a, b in zip(got, np.percentile(values[name], [25, 50, 75])))
 
 
 def test_global_row_number_is_a_permutation(spark):
