@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from assaylake.llm.tables import read_table
 
-#: Words whose tokens a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose tokens, and pairs of tokens whose verdict, a task remembers before it starts afresh.
+REMEMBERED = 250_000
 WORD_END = "</w>"
 #: Shift that sets the last character of a word apart from the same one inside it.
 _LAST = 0x10000
@@ -61,7 +61,8 @@ class WordEncoder:
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.byte_map = {b: c for b, c in enumerate(byte_characters())}
         self._learn(model["merges"])
-        self.known = _Remembered(self.encode_word)
+        self.words = _Remembered(self.encode_word)
+        self.pieces = _Remembered(self._encode_piece)
 
     def _learn(self, merges: list) -> None:
         """Ranks, halves and merge results of all tokens, and the automaton of reversed tokens."""
@@ -88,7 +89,7 @@ class WordEncoder:
         self.shorter = {}
         for key, token in by_key.items():
             self.shorter[token] = next((by_key[key[:n]] for n in range(len(key) - 1, 0, -1) if key[:n] in by_key), None)
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible = _Remembered(lambda pair: self.stay_apart(*pair))
 
     @staticmethod
     def _key(name: str) -> str:
@@ -104,45 +105,38 @@ class WordEncoder:
         unless, at some moment, the two parts that touch have a merge of their
         own that comes before the next merge inside either token.
         """
-        known = self.compatible.get((left, right))
-        if known is not None:
-            return known
-        a, b, verdict = left, right, True
+        a, b = left, right
         # The merge that ends part a or part b: until it happens the parts touch.
         a_until = b_until = len(self.merged) + len(self.ids)
         while True:
             rank = self.merged.get((a, b))
             # On equal ranks the leftmost merge comes first: one inside the left token wins, one in the right loses.
             if rank is not None and rank < a_until and rank <= b_until:
-                verdict = False
-                break
+                return False
             rank_a, rank_b = self.rank.get(a, -1), self.rank.get(b, -1)
             if rank_a < 0 and rank_b < 0:
-                break
+                return True
             if rank_a > rank_b:
                 a_until, a = rank_a, self.halves[a][1]
             else:
                 b_until, b = rank_b, self.halves[b][0]
-        self.compatible[left, right] = verdict
-        return verdict
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """Tokens of one word."""
         text = word.encode().decode("latin-1").translate(self.byte_map)
         text = text[:-1] + chr(ord(text[-1]) + _LAST)
         size = len(text)
-        longest: list[int | None] = [None] * size
+        # Matches that end at the same place come longest first.
+        longest: dict[int, int] = {}
         for end, token in self.automaton.iter(text[::-1]):
-            at = size - 1 - end
-            if longest[at] is None or self.length[longest[at]] < self.length[token]:
-                longest[at] = token
-        tokens: list[int] = []
+            longest.setdefault(size - 1 - end, token)
+        compatible, tokens = self.compatible, []
         dead = bytearray(size + 1)
         at, token = 0, longest[0]
         while at < size:
             while token is not None:
                 end = at + self.length[token]
-                if not dead[end] and (not tokens or self.stay_apart(tokens[-1], token)):
+                if not dead[end] and (not tokens or compatible[tokens[-1], token]):
                     break
                 token = self.shorter[token]
             if token is None:
@@ -153,19 +147,23 @@ class WordEncoder:
             else:
                 tokens.append(token)
                 at = end
-                token = longest[at] if at < size else None
+                token = longest.get(at)
         return tuple(tokens)
 
+    def _encode_piece(self, piece: str) -> tuple[int, ...]:
+        """Tokens of what stands between two blanks; no word reaches over a blank."""
+        return tuple(token for word in self.find_words(piece) for token in self.words[word])
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text."""
         ids: list[int] = []
-        known, extend = self.known, ids.extend
+        pieces, extend = self.pieces, ids.extend
         for part in self.cut_special(text) if "<|" in text else (text,):
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
-                for word in self.find_words(normalise(part)):
-                    extend(known[word])
+                for piece in normalise(part).split(" "):
+                    extend(pieces[piece])
         return np.array(ids, np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -180,17 +178,17 @@ class WordEncoder:
 
 
 class _Remembered(dict):
-    """Words seen so far; forgets all of them when it is full."""
+    """Results of a function seen so far; forgets all of them when it is full."""
 
-    def __init__(self, encode):
+    def __init__(self, compute):
         super().__init__()
-        self.encode = encode
+        self.compute = compute
 
-    def __missing__(self, word):
-        if len(self) >= REMEMBERED_WORDS:
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = tokens = self.encode(word)
-        return tokens
+        self[key] = result = self.compute(key)
+        return result
 
 
 def normalise(text: str) -> str:
@@ -216,14 +214,19 @@ def _broadcast_encoder(spark: SparkSession, definition: str):
 _ENCODER: tuple[int, WordEncoder] | None = None
 
 
-def encode_column(spark: SparkSession, text: Column, definition: str) -> Column:
-    """Token ids of a text column; no ids for null."""
+def token_column(spark: SparkSession, text: Column, definition: str) -> Column:
+    """Token ids of a text column and the text they stand for, as a struct; nothing for null.
+
+    Both come from one function, so that a task keeps one vocabulary in memory.
+    """
     encoder = _broadcast_encoder(spark, definition)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, decoded string")
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield pd.Series([encoder().encode(t or "") for t in batch], dtype=object)
+            ids = [encoder().encode(t or "") for t in batch]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                "decoded": pd.Series(map(encoder().decode, ids), dtype=object)})
 
     return encode(text)
 
@@ -253,8 +256,8 @@ def tokenise(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     stay; ``ids`` and ``decoded`` are replaced where they exist.
     """
     spark, definition = docs.sparkSession, read_definition(tokenizer_path)
-    return (docs.withColumn("ids", encode_column(spark, F.col("text"), definition))
-            .withColumn("decoded", decode_column(spark, F.col("ids"), definition)))
+    return (docs.withColumn("_tokens", token_column(spark, F.col("text"), definition))
+            .withColumn("ids", F.col("_tokens.ids")).withColumn("decoded", F.col("_tokens.decoded")).drop("_tokens"))
 
 
 def token_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
