@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding with a published vocabulary.
 
 The encoder does not replay merges. The longest vocabulary token at every
-position of a word comes from one pass of an Aho-Corasick automaton; tokens
-are laid down from the left, and a new token is accepted only when merging
+place of a word comes from an Aho-Corasick automaton over the vocabulary, asked
+only where a token is to begin; tokens are laid down from the left, and a new token is accepted only when merging
 would leave it and its left neighbour as they are. When no token fits, the
 last one is taken back and the next shorter one tried. Each position is
 settled once, so the time grows linearly with the word.
@@ -20,15 +20,19 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from assaylake.llm.tables import read_table
 
 #: Words whose tokens, and pairs of tokens whose verdict, a task remembers before it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 200_000
 WORD_END = "</w>"
+#: Documents whose tokens are handed over at a time; bounds the memory of a task.
+SLICE_ROWS = 256
 #: Shift that sets the last character of a word apart from the same one inside it.
 _LAST = 0x10000
 
@@ -65,7 +69,7 @@ class WordEncoder:
         self.pieces = _Remembered(self._encode_piece)
 
     def _learn(self, merges: list) -> None:
-        """Ranks, halves and merge results of all tokens, and the automaton of reversed tokens."""
+        """Ranks, halves and merge results of all tokens, and the automaton of all tokens."""
         self.halves: dict[int, tuple[int, int]] = {}
         self.rank: dict[int, int] = {}
         self.merged: dict[tuple[int, int], int] = {}
@@ -84,8 +88,9 @@ class WordEncoder:
                 key = self._key(name)
                 by_key[key] = token
                 self.length[token] = len(key)
-                self.automaton.add_word(key[::-1], token)
+                self.automaton.add_word(key, token)
         self.automaton.make_automaton()
+        self.token_of, self.longest = by_key, max(map(len, by_key))
         self.shorter = {}
         for key, token in by_key.items():
             self.shorter[token] = next((by_key[key[:n]] for n in range(len(key) - 1, 0, -1) if key[:n] in by_key), None)
@@ -121,18 +126,24 @@ class WordEncoder:
             else:
                 b_until, b = rank_b, self.halves[b][0]
 
+    def _longest_at(self, text: str, at: int) -> int | None:
+        """Longest token that begins at a place."""
+        ahead = text[at:at + self.longest]
+        # How far the automaton gets without a failure link; the token ends there or a little before.
+        for size in range(self.automaton.longest_prefix(ahead), 0, -1):
+            token = self.token_of.get(ahead[:size])
+            if token is not None:
+                return token
+        return None
+
     def encode_word(self, word: str) -> tuple[int, ...]:
         """Tokens of one word."""
         text = word.encode().decode("latin-1").translate(self.byte_map)
         text = text[:-1] + chr(ord(text[-1]) + _LAST)
         size = len(text)
-        # Matches that end at the same place come longest first.
-        longest: dict[int, int] = {}
-        for end, token in self.automaton.iter(text[::-1]):
-            longest.setdefault(size - 1 - end, token)
         compatible, tokens = self.compatible, []
         dead = bytearray(size + 1)
-        at, token = 0, longest[0]
+        at, token = 0, self._longest_at(text, 0)
         while at < size:
             while token is not None:
                 end = at + self.length[token]
@@ -147,7 +158,7 @@ class WordEncoder:
             else:
                 tokens.append(token)
                 at = end
-                token = longest.get(at)
+                token = self._longest_at(text, at) if at < size else None
         return tuple(tokens)
 
     def _encode_piece(self, piece: str) -> tuple[int, ...]:
@@ -214,23 +225,6 @@ def _broadcast_encoder(spark: SparkSession, definition: str):
 _ENCODER: tuple[int, WordEncoder] | None = None
 
 
-def token_column(spark: SparkSession, text: Column, definition: str) -> Column:
-    """Token ids of a text column and the text they stand for, as a struct; nothing for null.
-
-    Both come from one function, so that a task keeps one vocabulary in memory.
-    """
-    encoder = _broadcast_encoder(spark, definition)
-
-    @F.pandas_udf("ids array<int>, decoded string")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
-            ids = [encoder().encode(t or "") for t in batch]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                                "decoded": pd.Series(map(encoder().decode, ids), dtype=object)})
-
-    return encode(text)
-
-
 def decode_column(spark: SparkSession, ids: Column, definition: str) -> Column:
     """Text of a column of token ids."""
     encoder = _broadcast_encoder(spark, definition)
@@ -255,9 +249,23 @@ def tokenise(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Null and empty texts have no ids and an empty decoded text. All columns
     stay; ``ids`` and ``decoded`` are replaced where they exist.
     """
-    spark, definition = docs.sparkSession, read_definition(tokenizer_path)
-    return (docs.withColumn("_tokens", token_column(spark, F.col("text"), definition))
-            .withColumn("ids", F.col("_tokens.ids")).withColumn("decoded", F.col("_tokens.decoded")).drop("_tokens"))
+    docs = docs.drop("ids", "decoded")
+    encoder = _broadcast_encoder(docs.sparkSession, read_definition(tokenizer_path))
+    place = docs.columns.index("text")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                ids = [encoder().encode(text or "") for text in part.column(place).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                decoded = pa.array(map(encoder().decode, ids), pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, lists, decoded], [*part.schema.names, "ids", "decoded"])
+
+    schema = T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.StringType())])
+    return docs.mapInArrow(encode, schema)
 
 
 def token_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
