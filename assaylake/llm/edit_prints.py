@@ -35,7 +35,7 @@ BAND_DIGITS = 8
 PERIOD = 1 << 12
 CLASSES = 64
 #: Characters walked through at once; bounds the memory of a task.
-CHUNK_CHARS = 6_000_000
+CHUNK_CHARS = 3_000_000
 
 
 class Walker:
