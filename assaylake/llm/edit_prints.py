@@ -10,9 +10,6 @@ A fingerprint samples the walk at fixed random steps. Every sample position is
 drawn from the whole length of the walk: as texts grow it moves on rarely, so
 texts of similar length are sampled at mostly the same steps. The fingerprint
 consists of several walks' samples, one hex digit each.
-
-Near duplicates are searched by bands of digits that must agree in full, and
-every pair found is verified by its edit distance.
 """
 
 from __future__ import annotations
@@ -24,13 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.llm.components import connected_components
-from assaylake.llm.tables import materialise
-
 WALKS = 4
 SAMPLES = 32  # per walk
 DIGITS = WALKS * SAMPLES
-BAND_DIGITS = 8
 #: Random holding times repeat after so many steps, and characters fall into so many classes.
 PERIOD = 1 << 12
 CLASSES = 64
