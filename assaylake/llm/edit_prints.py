@@ -10,6 +10,12 @@ A fingerprint samples the walk at fixed random steps. Every sample position is
 drawn from the whole length of the walk: as texts grow it moves on rarely, so
 texts of similar length are sampled at mostly the same steps. The fingerprint
 consists of several walks' samples, one hex digit each.
+
+Near duplicates are found in two steps. Bands sample the digits of a
+fingerprint; texts that agree in all digits of a band are candidates. A pair
+of candidates is then verified on all digits, by two bits of each. An edit
+sets a walk apart for a while and often leaves the other walks in step, so a
+band samples a single walk.
 """
 
 from __future__ import annotations
@@ -18,9 +24,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.llm.cells import Near, links_in_cells
+from assaylake.llm.components import connected_components
+from assaylake.llm.tables import by_merge, materialise
+
 WALKS = 4
 SAMPLES = 32  # per walk
 DIGITS = WALKS * SAMPLES
@@ -29,6 +40,14 @@ PERIOD = 1 << 12
 CLASSES = 64
 #: Characters walked through at once; bounds the memory of a task.
 CHUNK_CHARS = 3_000_000
+#: Digits of a band, all of one walk. Texts with one changed word meet in some band
+#: with a probability of over 99%, those with 1% changed words with 96%.
+BAND_DIGITS = 6
+#: Candidates of a band that are compared in one go.
+BLOCK = 2048
+#: Share of equal digits from which texts count as near duplicates. Of 1,500 pairs of
+#: unrelated texts none shared more than 0.29; with 1% changed words 95% share over 0.52.
+LEAST_LIKENESS = 0.5
 
 
 class Walker:
@@ -140,15 +159,59 @@ def likeness(left: Column, right: Column) -> Column:
     return F.greatest(F.lit(0.0), (same / DIGITS - 1 / 16) * (16 / 15))
 
 
+def _bands(fingerprint: Column) -> Column:
+    """Array of bands: hashes of neighbouring digits of each walk."""
+    starts = [1 + walk * SAMPLES + at for walk in range(WALKS) for at in range(0, SAMPLES - BAND_DIGITS + 1, BAND_DIGITS)]
+    return F.array(*[F.xxhash64(F.lit(start), F.substring(fingerprint, start, BAND_DIGITS)) for start in starts])
+
+
+def _two_bits(fingerprint: Column) -> list[Column]:
+    """The two lowest bits of each digit, as numbers of 32 digits each."""
+    low = F.translate(fingerprint, "0123456789abcdef", "0123" * 4)
+    return [F.conv(F.substring(low, 1 + 32 * i, 32), 4, -10).cast("long").alias(f"bits_{i}") for i in range(DIGITS // 32)]
+
+
+def near_groups(prints: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
+    """Group of near duplicates of every document: columns ``doc_id`` and ``group_id``.
+
+    Takes ``doc_id`` and ``fingerprint``. Two documents are linked if they
+    agree in a band and in at least ``least`` of all digits, judged by two bits
+    of each: of 15 ways to be unequal, 12 show in them. ``group_id`` is
+    the smallest ``doc_id`` that links lead to, the document's own included.
+    Equal fingerprints form a group however often they occur; texts without a
+    character are such a group. Rows that repeat a ``doc_id`` count as one
+    document if their fingerprints agree. An empty table has no groups.
+    """
+    most_unequal = round(DIGITS * (1 - least) * 12 / 15)
+
+    def near(batch: pa.Table) -> Near:
+        parts = [batch[f"bits_{i}"].to_numpy().view(np.uint64) for i in range(DIGITS // 32)]
+
+        def within(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            apart = [part[left] ^ part[right] for part in parts]
+            return sum(np.bitwise_count((x | x >> 1) & 0x5555555555555555) for x in apart) <= most_unequal
+
+        return within
+
+    firsts = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "edit-distinct")
+    cells = firsts.select("first", *_two_bits(F.col("fingerprint")), F.explode(_bands(F.col("fingerprint"))).alias("cell"))
+    members = materialise(connected_components(links_in_cells(cells, "first", near, BLOCK), "a", "b"), "edit-members")
+    named = (firsts.join(members, firsts["first"] == members["node"], "left")
+             .select("fingerprint", F.coalesce("component", "first").alias("group_id")))
+    return (prints.join(by_merge(named), "fingerprint").groupBy("doc_id").agg(F.min("group_id").alias("group_id")))
+
+
 def compare_edits(edited: DataFrame) -> DataFrame:
     """How much of each document's fingerprint an edit and the following document share.
 
     Takes ``doc_id``, ``n_chars``, ``fingerprint``, ``edited_text`` and
     ``next_fingerprint``, and returns the fingerprint of the edited text with
-    ``near_edited`` and ``near_next``, both from 0 to 1.
+    ``near_edited`` and ``near_next``, both from 0 to 1, and the document's
+    group of near duplicates, ``group_id``.
     """
     prints = edited.withColumn("edited_fingerprint", fingerprint_column(F.col("edited_text")))
-    return prints.select(
+    compared = materialise(prints.select(
         "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next")), "edit-compared")
+    return compared.join(by_merge(near_groups(compared.select("doc_id", "fingerprint"))), "doc_id", "left")

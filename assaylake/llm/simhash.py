@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assaylake.llm.cells import Near, links_in_cells
 from assaylake.llm.components import connected_components
 from assaylake.llm.tables import by_merge, materialise, read_table
 
@@ -33,8 +34,7 @@ MAX_BITS = 4
 SEED = 42
 #: Bands of coordinates. More bands than this make more but smaller grid cells.
 BANDS = 6
-#: Fingerprints compared in one go. Fuller cells are dealt into blocks of
-#: about this size, and every pair of blocks is compared on its own.
+#: Fingerprints of a grid cell that are compared in one go.
 BLOCK = 2048
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -97,88 +97,21 @@ def grid_cells(fingerprints: DataFrame, max_bits: int = MAX_BITS, bands: int = B
             .select(F.explode(cells).alias("cell"), "bits"))
 
 
-def _split_full_cells(cells: DataFrame) -> DataFrame:
-    """Deal full cells into blocks; each pair of blocks becomes a cell of its own.
+def links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Links (``a`` > ``b``) that connect distinct fingerprints just as all pairs within ``max_bits`` do."""
 
-    Adds ``side``: 2 in the cells of a single block, where all rows are
-    compared, otherwise 0 or 1 for the two blocks to be compared.
-    """
-    full = materialise(cells.groupBy("cell").agg(F.count("*").alias("rows")).where(F.col("rows") > BLOCK),
-                       "simhash-full-cells")
-    blocks = F.ceil(F.coalesce(F.col("rows"), F.lit(1)) / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64(F.lit(7), "bits"), F.col("_blocks")).cast("int")
-    tiles = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda other: F.struct(
-        F.when(F.col("_blocks") == 1, F.col("cell"))
-        .otherwise(F.xxhash64("cell", F.least(other, "_own"), F.greatest(other, "_own"))).alias("cell"),
-        F.when(other == F.col("_own"), 2).when(F.col("_own") < other, 0).otherwise(1).cast("byte").alias("side")))
-    return (cells.join(full, "cell", "left").withColumn("_blocks", blocks).withColumn("_own", own)
-            .select("bits", F.explode(tiles).alias("t")).select("t.cell", "t.side", "bits"))
-
-
-def _forest(cell: np.ndarray, side: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links of rows sorted by cell, thinned to what keeps the same rows connected.
-
-    Row i is compared with row i + step of the same cell, for all rows at
-    once and every step that some cell is long enough for.
-    """
-    n = len(bits)
-    starts = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
-    end = np.repeat(np.append(starts[1:], n), np.diff(np.append(starts, n)))
-    ones = np.bitwise_count(bits).astype(np.int16)
-    root = np.arange(n)
-    rows = np.arange(n)
-    step = 0
-    while True:
-        step += 1
-        rows = rows[rows + step < end[rows]]
-        if not len(rows):
-            return root, starts
-        near = rows[np.abs(ones[rows] - ones[rows + step]) <= max_bits]  # Manhattan distance is no less
-        near = near[(side[near] == 2) | (side[near] != side[near + step])]
-        left = near[np.bitwise_count(bits[near] ^ bits[near + step]) <= max_bits]
-        right = left + step
-        while len(left):
-            a, b = root[left], root[right]
-            apart = a != b
-            left, right, a, b = left[apart], right[apart], a[apart], b[apart]
-            if not len(left):
-                break
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(jump := root[root], root):
-                root = jump
+    def near(batch: pa.Table) -> Near:
+        bits = batch["bits"].to_numpy().view(np.uint64)
+        ones = np.bitwise_count(bits).astype(np.int16)
 
+        def within(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            found = np.abs(ones[left] - ones[right]) <= max_bits  # Manhattan distance is no less
+            found[found] = np.bitwise_count(bits[left[found]] ^ bits[right[found]]) <= max_bits
+            return found
 
-def links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (``a`` > ``b``) that connect distinct fingerprints just as all pairs within ``max_bits`` do."""
+        return within
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def linked(table: pa.Table) -> pa.RecordBatch:
-            cell, side, bits = (table[c].to_numpy() for c in ("cell", "side", "bits"))
-            root, _ = _forest(cell, side, bits.view(np.uint64), max_bits)
-            found = np.flatnonzero(root != np.arange(len(root)))
-            ends = bits[found], bits[root[found]]
-            return pa.RecordBatch.from_arrays([pa.array(np.maximum(*ends)), pa.array(np.minimum(*ends))], ["a", "b"])
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            last = batch["cell"][-1]
-            first_of_last = int(np.searchsorted(batch["cell"].to_numpy(), last.as_py()))
-            if first_of_last:
-                yield linked(pa.Table.from_batches([*held, batch.slice(0, first_of_last)]))
-                held = []
-            elif held and held[-1]["cell"][-1] != last:
-                yield linked(pa.Table.from_batches(held))
-                held = []
-            held.append(batch.slice(first_of_last))
-        if held:
-            yield linked(pa.Table.from_batches(held))
-
-    cells = _split_full_cells(materialise(grid_cells(fingerprints, max_bits), "simhash-cells"))
-    return (cells.repartition("cell").sortWithinPartitions("cell")
-            .mapInArrow(compare, "a long, b long").distinct())
+    return links_in_cells(materialise(grid_cells(fingerprints, max_bits), "simhash-cells"), "bits", near, BLOCK)
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
