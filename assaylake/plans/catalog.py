@@ -18,7 +18,9 @@ from assaylake.operators import fingerprints as FP
 from assaylake.operators import molfiles as MF
 from assaylake.operators import network as NET
 from assaylake.operators import nodes as N
+from assaylake.operators import potency as PO
 from assaylake.operators import replay as R
+from assaylake.operators import scoring as SC
 from assaylake.operators import similarity as SIM
 from assaylake.operators import targets as TG
 from assaylake.operators import training as TR
@@ -72,6 +74,14 @@ def curate_potency(spark: SparkSession, root: str) -> DataFrame:
     return C.curate_potency(_tables(spark, root).activities)
 
 
+def consensus_potency(spark: SparkSession, root: str) -> DataFrame:
+    return PO.consensus_potency(C.curate_potency(_tables(spark, root).activities))
+
+
+def activity_cliffs(spark: SparkSession, root: str) -> DataFrame:
+    return PO.activity_cliffs(consensus_potency(spark, root), fingerprint_similarity_join(spark, root))
+
+
 def attach_descriptors(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return C.attach_descriptors(C.curate_potency(t.activities), t.molecules)
@@ -338,6 +348,11 @@ def lane_step_join(spark: SparkSession, root: str) -> DataFrame:
     return R.lane_step_join(t.optimiser_runs, t.proposals)
 
 
+def lane_trajectories(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return R.lane_trajectories(t.optimiser_runs, t.proposals)
+
+
 def optimiser_run_summary(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     runs = t.optimiser_runs
@@ -362,6 +377,9 @@ PARSE_STANDARD_VALUE_SQL = C.PARSED_VALUE_SQL
 LABEL_ACTIVITY_SQL = C.LABELLED_ACTIVITIES_SQL
 POTENCY_FROM_VALUE_SQL = C.CAPPED_POTENCY_SQL
 CURATE_POTENCY_SQL = C.CURATED_POTENCY_SQL
+CONSENSUS_POTENCY_SQL = PO.CONSENSUS_POTENCY_SQL
+ACTIVITY_CLIFFS_SQL = _p(PO.activity_cliffs_sql(SIM.FINGERPRINT_SIMILARITY_PAIRS_SQL))
+SCORE_WITH_STORED_MODELS_SQL = SC.stored_scores_sql(MF.PARSED_LINES_SQL)
 ATTACH_DESCRIPTORS_SQL = C.POTENCY_WITH_DESCRIPTORS_SQL
 SEARCH_TARGETS_SQL = _p(TG.MATCHING_TARGETS_SQL)
 SCOUT_TARGETS_SQL = _p(TG.SCOUTED_TARGETS_SQL)
@@ -446,11 +464,25 @@ def replay_optimiser_runs(spark: SparkSession, root: str) -> DataFrame:
     return jobs.replay_optimiser_runs(spark, t.optimiser_runs, t.proposals, _work(spark, "replay"))
 
 
+def optimiser_networks(spark: SparkSession, root: str) -> DataFrame:
+    from assaylake.plans import jobs
+    return jobs.optimiser_networks(spark, _tables(spark, root).optimiser_runs, replay_optimiser_runs(spark, root),
+                                   _work(spark, "optimiser_networks"), DEFAULTS["target_size"])
+
+
 def export_molecule_file(spark: SparkSession, root: str) -> DataFrame:
     from assaylake.plans import jobs
     return jobs.export_molecule_file(spark, _tables(spark, root).molecules, _work(spark, "export"))
 
 
+def score_with_stored_models(spark: SparkSession, root: str) -> DataFrame:
+    from assaylake.plans import jobs
+    t = _tables(spark, root)
+    models = SC.load_models(t.stored_models, t.model_members, t.model_leaves, t.model_features)
+    return jobs.score_with_stored_models(spark, t.molecule_lines, t.structure_fingerprints, models,
+                                         _work(spark, "stored_scores"))
+
+
 def build_similarity_network(spark: SparkSession, root: str) -> DataFrame:
     from assaylake.plans import jobs
     _, edges = jobs.build_similarity_network(

@@ -7,7 +7,7 @@ later steps start from a short lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions import structures as S
@@ -17,10 +17,12 @@ from assaylake.operators import molfiles as MF
 from assaylake.operators import network as NET
 from assaylake.operators import nodes as N
 from assaylake.operators import replay as R
+from assaylake.operators import scoring as SC
 from assaylake.operators import similarity as SIM
 from assaylake.operators import targets as TG
 from assaylake.operators import training as TR
 from assaylake.sinks import tables as sinks
+from assaylake.sources.files import NETWORK_TYPES
 
 
 def curate_target_records(spark: SparkSession, activities: DataFrame, target_id: str, out_dir: str,
@@ -140,3 +142,63 @@ def validate_molecule_files(spark: SparkSession, lines: DataFrame, out_dir: str)
     parsed = MF.parse_molecule_lines(lines)
     sinks.write_table(MF.quarantined_lines(lines, parsed), f"{out_dir}/quarantine")
     return MF.validate_molecule_files(lines, parsed)
+
+
+def score_with_stored_models(spark: SparkSession, lines: DataFrame, fingerprints: DataFrame,
+                             models: list[SC.StoredModel], out_dir: str) -> DataFrame:
+    """Predictions of all stored models for every molecule line, written and read back."""
+    scores = SC.score_lines(MF.parse_molecule_lines(lines), fingerprints, models)
+    return spark.read.parquet(sinks.write_table(scores, f"{out_dir}/predictions"))
+
+
+def optimiser_networks(spark: SparkSession, runs: DataFrame, results: DataFrame, out_dir: str,
+                       target_size: int = 100) -> DataFrame:
+    """Similarity networks of each model's optimiser results, one of its optima and one of its optimized compounds.
+
+    ``results`` are replay rows. Writes the nodes (isolated ones too), the edges
+    and the networks with fewer than two nodes, which have no edges. Every
+    network is bounded by ``target_size`` nodes before its pairs are formed.
+    """
+    network = ["model_name", "network_type"]
+    types = F.create_map(*[F.lit(x) for name, kind in NETWORK_TYPES.items() for x in (kind, name)])
+    rows = (results.where(F.col("kind").isin(*NETWORK_TYPES.values()) & S.is_single_fragment(F.col("smiles")))
+            .join(runs.select("run_id", "model_name"), "run_id")
+            .select("model_name", types[F.col("kind")].alias("network_type"), F.col("smiles").alias("node_id"),
+                    "score", F.struct("run_id", "iteration", "lane").alias("at")))
+    nodes = rows.groupBy(*network, "node_id").agg(F.min("at").alias("at"), F.max_by("score", "at").alias("pic50"))
+    best = Window.partitionBy(*network).orderBy(F.col("pic50").desc_nulls_last(), "at")
+    top = nodes.withColumn("place", F.row_number().over(best)).where(F.col("place") <= target_size)
+    numbered = top.select(*network, "node_id", "pic50",
+                          F.row_number().over(Window.partitionBy(*network).orderBy("at")).alias("ord"))
+    nodes = spark.read.parquet(sinks.write_table(numbered, f"{out_dir}/nodes"))
+    sinks.write_table(nodes.groupBy(*network).count().where("count < 2"), f"{out_dir}/too_small")
+
+    sound = nodes.where(S.valid_structure(F.col("node_id"))).withColumn("sh", S.shingles(F.col("node_id")))
+    a, b = sound.alias("a"), sound.alias("b")
+    pairs = (a.join(b, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in network] + [F.col("a.ord") < F.col("b.ord")])
+             .select(*[F.col(f"a.{c}") for c in network], F.col("a.node_id").alias("src"), F.col("b.node_id").alias("dst"),
+                     F.col("a.ord").alias("src_ord"), F.col("b.ord").alias("dst_ord"),
+                     S.tanimoto(F.col("a.sh"), F.col("b.sh")).alias("tan_sim")))
+    bag = SIM.bag_tanimoto(pairs.select("src", "dst").distinct()).select("src", "dst", F.col("bag_similarity").alias("bag_sim"))
+    weighted = pairs.join(bag, ["src", "dst"]).withColumn("weight", 0.5 * F.col("tan_sim") + 0.5 * F.col("bag_sim"))
+    n = F.count(F.lit(1)).over(Window.partitionBy(*network))
+    ranked = (weighted.withColumn("n_keep", F.floor(n * NET.kept_share(n)))
+              .withColumn("place", F.row_number().over(Window.partitionBy(*network).orderBy(*NET.by_similarity("weight")))))
+    edges = ranked.where("place <= n_keep").select(*network, "src", "dst", "tan_sim", "bag_sim", "weight")
+    return spark.read.parquet(sinks.write_table(edges, f"{out_dir}/edges"))
+
+
+def compare_snapshots(spark: SparkSession, snapshot_root: str, model_name: str, strategy: str,
+                      older: int, newer: int) -> DataFrame:
+    """Nodes and edges that only one of two stored versions of a network has; a missing version is an error."""
+    def elements(version: int) -> DataFrame:
+        nodes, edges = (sinks.load_snapshot(spark, snapshot_root, model_name, strategy, part, version)
+                        for part in ("nodes", "edges"))
+        return (nodes.select(F.lit("node").alias("element"), F.col("node_id").alias("src"), F.lit("").alias("dst"))
+                .unionByName(edges.select(F.lit("edge").alias("element"), F.least("src", "dst").alias("src"),
+                                          F.greatest("src", "dst").alias("dst"))))
+
+    old, new = elements(older), elements(newer)
+    changes = (new.subtract(old).withColumn("change", F.lit("added"))
+               .unionByName(old.subtract(new).withColumn("change", F.lit("removed"))))
+    return changes.select("element", "change", "src", "dst")

@@ -26,6 +26,40 @@ def read_indexed_csv(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.option("header", "true").schema(full).csv(path)
 
 
+def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Saved records: CSV with a header, whose columns are found by name.
+
+    Text comes back exactly as saved, blanks and quotes included; an empty field
+    is null and a quoted empty one is empty text. Columns that the header has
+    beyond ``schema``, such as a row index, are left out; missing ones are an error.
+    """
+    never = "\u0000"  # stands for null, so that quoted empty text is not taken for it
+    rows = spark.read.options(header=True, escape='"', nullValue=never).csv(path)
+    missing = [c for c in schema.names if c not in rows.columns]
+    if missing:
+        raise ValueError(f"{path} lacks columns {missing}")
+    return rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_fingerprint_csv(spark: SparkSession, path: str, prefix: str) -> DataFrame:
+    """molecule_id and on-bit positions from a wide CSV with a Name column and a 0/1 column per bit."""
+    wide = spark.read.option("header", "true").csv(path)
+    return wide_to_on_bits(wide, "Name", prefix).withColumnRenamed("id", "molecule_id")
+
+
+def read_lane_files(spark: SparkSession, path: str) -> DataFrame:
+    """Start states of optimiser lanes: one file per run below ``run_id=N`` folders, one line per lane.
+
+    A line holds structure and score with a tab between them, and its place in
+    the file is the lane. A file is as long as its run has lanes, so it is read whole.
+    """
+    whole = spark.read.text(path, wholetext=True)
+    lines = whole.select(F.col("run_id").cast("long").alias("run_id"),
+                         F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("lane", "line"))
+    return lines.select("run_id", "lane", F.substring_index("line", "\t", 1).alias("base_smiles"),
+                        F.substring_index("line", "\t", -1).cast("double").alias("base_score"))
+
+
 def read_headerless_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Tab-separated file without header, columns named by ``schema``."""
     return spark.read.option("sep", "\t").option("header", "false").schema(schema).csv(path)

@@ -90,6 +90,33 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("pos", T.IntegerType(), False),
         T.StructField("fragment", T.StringType(), False),
     ]),
+    "structure_fingerprints": T.StructType([
+        T.StructField("smiles", T.StringType(), False),
+        T.StructField("kind", T.StringType(), False),
+        T.StructField("on_bits", T.ArrayType(T.IntegerType())),
+    ]),
+    "stored_models": T.StructType([
+        T.StructField("model_name", T.StringType(), False),
+        T.StructField("target_id", T.StringType()),
+        T.StructField("kind", T.StringType(), False),
+        T.StructField("intercept", T.DoubleType(), False),
+        T.StructField("trained_at", TS),
+    ]),
+    "model_members": T.StructType([
+        T.StructField("model_name", T.StringType(), False),
+        T.StructField("member", T.StringType(), False),
+        T.StructField("weight", T.DoubleType(), False),
+        T.StructField("base_score", T.DoubleType(), False),
+    ]),
+    "model_leaves": T.StructType([
+        T.StructField("model_name", T.StringType(), False),
+        T.StructField("member", T.StringType(), False),
+        T.StructField("tree", T.IntegerType(), False),
+        T.StructField("leaf", T.IntegerType(), False),
+        T.StructField("on_pos", T.ArrayType(T.IntegerType())),
+        T.StructField("off_pos", T.ArrayType(T.IntegerType())),
+        T.StructField("value", T.DoubleType(), False),
+    ]),
 }
 
 TABLES = tuple(SCHEMAS)
