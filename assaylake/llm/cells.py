@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.llm.tables import materialise
@@ -100,5 +100,11 @@ def links_in_cells(cells: DataFrame, key: str, near: Callable[[pa.Table], Near],
         if held:
             yield linked(pa.Table.from_batches(held))
 
-    return (split_full_cells(cells, key, block).repartition("cell").sortWithinPartitions("cell")
-            .mapInArrow(compare, "a long, b long").distinct())
+    found = (split_full_cells(cells, key, block).repartition("cell").sortWithinPartitions("cell", key)
+             .mapInArrow(compare, "a long, b long").distinct())
+    # A row has a link for each cell it shares, to the first row there. Link it to the
+    # smallest of those only, and the others, which are few, to that one.
+    smallest = F.min("b").over(Window.partitionBy("a"))
+    return (found.withColumn("m", smallest)
+            .select("m", F.explode(F.array("a", "b")).alias("a")).where("a != m")
+            .select("a", F.col("m").alias("b")).distinct())

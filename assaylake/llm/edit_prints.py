@@ -194,7 +194,9 @@ def near_groups(prints: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
         return within
 
     firsts = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "edit-distinct")
-    cells = firsts.select("first", *_two_bits(F.col("fingerprint")), F.explode(_bands(F.col("fingerprint"))).alias("cell"))
+    # Bits and bands are computed before each row is repeated for its bands.
+    banded = firsts.select("first", *_two_bits(F.col("fingerprint")), _bands(F.col("fingerprint")).alias("bands"))
+    cells = banded.select("*", F.explode("bands").alias("cell")).drop("bands")
     members = materialise(connected_components(links_in_cells(cells, "first", near, BLOCK), "a", "b"), "edit-members")
     named = (firsts.join(members, firsts["first"] == members["node"], "left")
              .select("fingerprint", F.coalesce("component", "first").alias("group_id")))
