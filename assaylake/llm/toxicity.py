@@ -7,16 +7,17 @@ the window holds wording of toxic documents. A logistic curve, fitted on
 documents that the dictionaries had not seen, turns the savings of all windows
 into a score.
 
-The toxic dictionary holds the words whose openings ordinary documents hardly
-use, followed by the ordinary dictionary. Common wording then compresses
+The toxic dictionary holds the wording that singles out toxic documents of any
+language, however few they are, followed by the ordinary dictionary. Common wording then compresses
 alike with both, and only the difference between the classes is left.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -31,13 +32,11 @@ FIT_ROWS = 12_000
 FIT_CHARS = 20_000
 WINDOW_BYTES = 64
 OVERLAP_BYTES = 10
-#: Characters of a word's opening; the most openings that count as toxic, the least excess of one
-#: against the first, and the words taken of each.
+#: Characters of the shortest opening of a word that can count as toxic, and those kept of each word.
 OPENING = 4
-OPENINGS = 40
-LEAST_EXCESS = 0.2
-WORDS_EACH = 12
-TOXIC_BYTES = 1024
+WORD_CHARS = 6
+#: What is left of a toxic document's weight with every toxic opening found in it.
+COVERED = 0.6
 ORDINARY_BYTES = 4096
 #: Savings above this many bytes count as this many.
 TOP_SAVING = 8
@@ -64,8 +63,9 @@ class ToxicityModel:
 
 def window_savings(toxic: bytes, ordinary: bytes):
     """A function from a text to the bytes that the toxic dictionary saves in each window."""
+    reach = max(13, (len(toxic) + len(ordinary)).bit_length())  # every place of the dictionaries can be found
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=5, window_log=15, hash_log=13, chain_log=13, search_log=4,
+        strategy=zstandard.STRATEGY_GREEDY, min_match=5, window_log=reach + 2, hash_log=reach, chain_log=reach, search_log=4,
         write_checksum=False, write_content_size=False, write_dict_id=False)
 
     def compressor(content: bytes):
@@ -96,27 +96,63 @@ def features(savings: np.ndarray) -> np.ndarray:
 def fit_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
     """Content of the toxic and the ordinary dictionary.
 
-    Word openings are ranked by how many more toxic documents hold them than
-    ordinary ones would lead to expect. The words of the leading openings make
-    up the toxic dictionary, the most telling last, where matches cost least.
+    The words that begin with toxic openings make up the toxic dictionary, the
+    most telling last, where matches cost least. Only the first characters of
+    a word are kept, since ordinary words end alike.
     """
-    def openings(texts: set[str]) -> Counter:
-        return Counter(o for text in texts for o in {w[:OPENING] for w in text.split() if len(w) >= OPENING})
-
-    ours, theirs = openings(set(toxic)), openings(set(ordinary))
-    rate = len(toxic) / max(1, len(ordinary))
-    excess = {o: (n - rate * theirs[o]) / (1 + rate * theirs[o]) ** 0.5
-              for o, n in ours.items() if n >= 2 and n > 4 * rate * theirs[o]}
-    ranked = sorted(excess, key=lambda o: (-excess[o], o))[:OPENINGS]
-    ranked = [o for o in ranked if excess[o] >= LEAST_EXCESS * excess[ranked[0]]]
-    words: dict[str, Counter] = {o: Counter() for o in ranked}
-    for text in toxic:
-        for word in set(text.split()):
-            if word[:OPENING] in words:
-                words[word[:OPENING]][word] += 1
-    telling = [w for o in reversed(ranked)
-               for w, _ in sorted(words[o].items(), key=lambda x: (x[1], x[0]))[-WORDS_EACH:]]
-    return f" {' '.join(telling)} ".encode()[-TOXIC_BYTES:], _train(ordinary[:1500])
+    words = [set(text.split()) for text in sorted(set(toxic))]
+    telling = []
+    for opening in reversed(toxic_openings(words, [set(text.split()) for text in sorted(set(ordinary))])):
+        kept = max(WORD_CHARS, len(opening))
+        found = Counter(o for held in words for o in {w[:kept] for w in held if w.startswith(opening)})
+        telling += sorted(found, key=lambda o: (found[o], o))
+    return f" {' '.join(telling)} ".encode(), _train(ordinary[:1500])
+
+
+def toxic_openings(toxic: list[set[str]], ordinary: list[set[str]]) -> list[str]:
+    """Openings of words that single out toxic documents, the most telling first.
+
+    Each document is given by its words. An opening is taken if more toxic
+    documents hold it than chance explains among as many openings. Every
+    opening taken lowers the weight of the documents that hold it, so the next
+    one is sought where wording is still missing: in smaller languages, and
+    not among the other words of documents that are covered already.
+    """
+    share = len(toxic) / max(1, len(toxic) + len(ordinary))
+
+    def evidence(ours: float, theirs: int) -> float:
+        """Likelihood ratio (G) of an opening's documents against the share of toxic ones."""
+        both = ours + theirs
+        if ours < 2 or ours <= 2 * share * both:
+            return 0.0
+        return 2 * (ours * log(ours / (both * share)) + (theirs * log(theirs / (both * (1 - share))) if theirs else 0))
+
+    def shortest(documents: list[set[str]]) -> Counter:
+        return Counter(o for words in documents for o in {w[:OPENING] for w in words if len(w) >= OPENING})
+
+    ours, theirs = shortest(toxic), shortest(ordinary)
+    least = 2 * log(max(2, len(ours.keys() | theirs.keys())))
+    promising = {o for o, n in ours.items() if evidence(n, theirs[o]) >= least}
+
+    def openings(words: set[str]) -> set[str]:
+        return {w[:end] for w in words if w[:OPENING] in promising for end in range(OPENING, len(w) + 1)}
+
+    holders = defaultdict(list)
+    for i, words in enumerate(toxic):
+        for opening in openings(words):
+            holders[opening].append(i)
+    theirs = Counter(o for words in ordinary for o in openings(words) if o in holders)
+    weight, taken, left = [1.0] * len(toxic), [], set(holders)
+    while True:
+        found = {o: evidence(sum(weight[i] for i in holders[o]), theirs[o]) for o in left}
+        left = {o for o in left if found[o] >= least}
+        if not left:
+            return taken
+        best = max(left, key=lambda o: (round(found[o], 6), len(o), o))
+        taken.append(best)
+        for i in holders[best]:
+            weight[i] *= COVERED
+        left = {o for o in left if not o.startswith(best) and not best.startswith(o)}
 
 
 def _train(samples: list[str]) -> bytes:
