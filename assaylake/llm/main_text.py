@@ -8,7 +8,8 @@ belong to it as well and are searched in the same way.
 
 Elements that are furniture by their tag or class (menus, headers, footers,
 sidebars, notices, adverts, forms, reader comments) are left out beforehand,
-unless they hold most of the page's text.
+unless they hold most of the page's text. Names do not count for the headings,
+paragraphs and sections of the article: those are often named after their subject.
 """
 
 from __future__ import annotations
@@ -40,11 +41,20 @@ FORMATTING = INLINE - {"a", "img", "span"}
 FURNITURE = frozenset(
     "nav header footer aside form button select option dialog menu noscript svg template script style object "
     "canvas audio video iframe textarea title head".split())
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed|s)?|promo(?:tion)?s?|cookies?|consent|notices?|"
-    r"alerts?|popup|modal|newsletter|subscribe|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|"
-    r"comments?|disqus|repl(?:y|ies)|related|recommend(?:ed|ations)?|share|sharing|social|widget|toolbar|pagination|"
-    r"pager|copyright|login|search|complementary|contentinfo)(?:[\s_-]|$)", re.I)
+#: Names of parts that never hold the article, and names that elements around it may carry as well.
+ASIDE_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed|s)?|promo(?:tion)?s?|cookies?|consent|notices?|"
+    r"alerts?|popup|modal|newsletter|subscribe|sidebar|comments?|disqus|repl(?:y|ies)|related|recommend(?:ed|ations)?|"
+    r"share|sharing|social|copyright|login|complementary)(?:[\s_-]|$)", re.I)
+LAYOUT_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:banner|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|widget|toolbar|pagination|"
+    r"pager|search|contentinfo)(?:[\s_-]|$)", re.I)
+#: Names that say what a page has, such as has-sidebar.
+_STATES = re.compile(r"(?<!\S)(?:(?:has|with|no|without|layout)[_-]\S+|\S+[_-](?:layout|enabled))(?!\S)", re.I)
+#: Elements that are part of the text wherever the article holds them.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p section blockquote pre figure figcaption table tbody tr td th dl dt dd".split())
+#: Kinds of furniture: by tag or hidden, by a name of either sort.
+BY_TAG, ASIDE, LAYOUT = 1, 2, 3
 #: A new one of these ends an open one of the same group.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -55,7 +65,7 @@ class _Page:
     """Elements of a page in page order, as parallel lists, and its runs of text."""
 
     def __init__(self, source: str):
-        self.tag, self.parent, self.furniture = ["html"], [-1], [False]
+        self.tag, self.parent, self.furniture = ["html"], [-1], [0]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self._read(source)
         self._count()
@@ -108,30 +118,66 @@ class _Page:
                     break
             tags.append(name)
             parents.append(open_elements[-1])
-            furniture.append(name in FURNITURE or (bool(token[3]) and _is_furniture(name, token[3])))
+            furniture.append(BY_TAG if name in FURNITURE else _furniture(name, token[3]) if token[3] else 0)
             if name not in VOID and not token[3].endswith("/"):
                 open_elements.append(len(tags) - 1)
             elif name not in INLINE:
                 block += 1
 
     def _count(self) -> None:
-        """Characters, tags and their linked parts below every element that is no furniture."""
-        n = len(self.tag)
-        size = [0] * n
+        """Leave furniture out and count what remains."""
+        size = [0] * len(self.tag)
         for element, _, text in self.texts:
             size[element] += len(text) - text.count(" ")
+        kinds = self.furniture
+        if not any(kind > BY_TAG for kind in kinds):
+            self._leave_out(size, [kind > 0 for kind in kinds])
+            return
         total = size[:]
-        for i in range(n - 1, 0, -1):
+        for i in range(len(total) - 1, 0, -1):
             total[self.parent[i]] += total[i]
+        articles = self._articles()
+        out = [kind == BY_TAG or kind > BY_TAG and 2 * total[i] <= total[0] for i, kind in enumerate(kinds)]
+        self._leave_out(size, out)
+        prose = [i for i, kind in enumerate(kinds) if kind > BY_TAG and out[i] and self.tag[i] in PROSE]
+        if not prose:
+            return
+        if not articles:
+            article = self._densest(self.densities())[0]
+            while self.tag[article] in PROSE:
+                article = self.parent[article]
+            articles = {article}
+        inside = [False] * len(kinds)
+        for i in range(len(kinds)):
+            inside[i] = i in articles or (i > 0 and inside[self.parent[i]])
+        for i in prose:
+            out[i] = not inside[i]
+        self._leave_out(size, out)
+
+    def _articles(self) -> set[int]:
+        """Elements marked as the article."""
+        aside = [False] * len(self.tag)
+        articles, mains = set(), set()
+        for i in range(1, len(self.tag)):
+            up = self.parent[i]
+            aside[i] = self.tag[i] != "main" and (aside[up] or self.furniture[i] in (BY_TAG, ASIDE))
+            if self.tag[i] == "main":
+                mains.add(i)
+            elif self.tag[i] == "article" and not aside[i]:
+                articles.add(i)
+        return articles or mains
+
+    def _leave_out(self, size: list[int], out: list[bool]) -> None:
+        """Characters, tags and their linked parts below every element that is not left out."""
+        n = len(self.tag)
         self.left_out = [False] * n
         self.linked = [False] * n
         for i in range(1, n):
             up = self.parent[i]
-            named = self.furniture[i] and (2 * total[i] <= total[0] or self.tag[i] in FURNITURE)
-            self.left_out[i] = self.left_out[up] or named
+            self.left_out[i] = self.left_out[up] or out[i]
             self.linked[i] = self.linked[up] or self.tag[i] == "a"
-        self.chars = [0 if out else s for s, out in zip(size, self.left_out)]
-        self.tags = [0 if out else 1 for out in self.left_out]
+        self.chars = [0 if gone else s for s, gone in zip(size, self.left_out)]
+        self.tags = [0 if gone else 1 for gone in self.left_out]
         self.link_chars = [c if linked else 0 for c, linked in zip(self.chars, self.linked)]
         self.link_tags = [t if linked else 0 for t, linked in zip(self.tags, self.linked)]
         for counts in (self.chars, self.tags, self.link_chars, self.link_tags):
@@ -152,22 +198,29 @@ class _Page:
             out.append(max(0.0, chars / max(1, tags) * log(max(1.0, ratio)) / max(1.0, log(base) + 1)))
         return out
 
-    def content(self) -> list[bool]:
-        """Whether each element belongs to the main text."""
+    def _densest(self, density: list[float]) -> list[int]:
+        """Best element below each element, itself included."""
         n = len(self.tag)
-        density = self.densities()
         sums = [0.0] * n
-        children: list[list[int]] = [[] for _ in range(n)]
         for i in range(1, n):
             if not self.left_out[i]:
                 sums[self.parent[i]] += density[i]
-                children[self.parent[i]].append(i)
-        # Best element below each element, itself included.
         best = list(range(n))
         for i in range(n - 1, 0, -1):
             up = self.parent[i]
             if not self.left_out[i] and sums[best[i]] > sums[best[up]]:
                 best[up] = best[i]
+        return best
+
+    def content(self) -> list[bool]:
+        """Whether each element belongs to the main text."""
+        n = len(self.tag)
+        density = self.densities()
+        best = self._densest(density)
+        children: list[list[int]] = [[] for _ in range(n)]
+        for i in range(1, n):
+            if not self.left_out[i]:
+                children[self.parent[i]].append(i)
         chosen = [False] * n
         threshold, search = None, [0]
         while search:
@@ -186,12 +239,16 @@ class _Page:
         return chosen
 
 
-def _is_furniture(name: str, attributes: str) -> bool:
+def _furniture(name: str, attributes: str) -> int:
+    """Kind of furniture that the attributes of an element make it, or 0."""
     if _HIDDEN.search(attributes):
-        return True
+        return BY_TAG
     if name in ("article", "main", "body", "html") or "=" not in attributes:
-        return False
-    return any(FURNITURE_NAMES.search(value.strip("\"'")) for value in _NAMED.findall(attributes))
+        return 0
+    names = [_STATES.sub(" ", value.strip("\"'")) for value in _NAMED.findall(attributes)]
+    if any(map(ASIDE_NAMES.search, names)):
+        return ASIDE
+    return LAYOUT if any(map(LAYOUT_NAMES.search, names)) else 0
 
 
 def main_text(source: str | None) -> str:
