@@ -7,9 +7,9 @@ thinnest element on the way from there to the body, other parts of the page
 belong to it as well and are searched in the same way.
 
 Elements that are furniture by their tag or class (menus, headers, footers,
-sidebars, notices, adverts, forms, reader comments) are left out beforehand,
-unless they hold most of the page's text. Names do not count for the headings,
-paragraphs and sections of the article: those are often named after their subject.
+sidebars, notices, adverts, forms, reader comments) are left out beforehand.
+Names do not count for elements around the article, nor for the headings,
+paragraphs and sections in it: those are often named after their subject.
 """
 
 from __future__ import annotations
@@ -136,9 +136,14 @@ class _Page:
         total = size[:]
         for i in range(len(total) - 1, 0, -1):
             total[self.parent[i]] += total[i]
-        articles = self._articles()
-        out = [kind == BY_TAG or kind > BY_TAG and 2 * total[i] <= total[0] for i, kind in enumerate(kinds)]
+        articles, around = self._articles()
+        large = [2 * t > total[0] for t in total]
+        out = [kind == BY_TAG or kind > BY_TAG and i not in around and not (kind == LAYOUT and large[i] and not articles)
+               for i, kind in enumerate(kinds)]
         self._leave_out(size, out)
+        if not self.chars[0]:  # all text lies in named elements: the large ones are the page itself
+            out = [left_out and not (kind > BY_TAG and large[i]) for i, (left_out, kind) in enumerate(zip(out, kinds))]
+            self._leave_out(size, out)
         prose = [i for i, kind in enumerate(kinds) if kind > BY_TAG and out[i] and self.tag[i] in PROSE]
         if not prose:
             return
@@ -154,8 +159,8 @@ class _Page:
             out[i] = not inside[i]
         self._leave_out(size, out)
 
-    def _articles(self) -> set[int]:
-        """Elements marked as the article."""
+    def _articles(self) -> tuple[set[int], set[int]]:
+        """Elements marked as the article, and all elements around them."""
         aside = [False] * len(self.tag)
         articles, mains = set(), set()
         for i in range(1, len(self.tag)):
@@ -165,7 +170,12 @@ class _Page:
                 mains.add(i)
             elif self.tag[i] == "article" and not aside[i]:
                 articles.add(i)
-        return articles or mains
+        around = set()
+        for i in articles | mains:
+            while i > 0 and i not in around:
+                around.add(i)
+                i = self.parent[i]
+        return articles or mains, around
 
     def _leave_out(self, size: list[int], out: list[bool]) -> None:
         """Characters, tags and their linked parts below every element that is not left out."""
