@@ -66,6 +66,9 @@ def plan_mix(docs: DataFrame, weigh, budget_share: float, max_epochs: float, see
     epochs = F.when(size > 0, F.floor(F.col("target") / size)).otherwise(0).cast("long")
     targets = targets.withColumn("epochs", epochs).withColumn(
         "rest", F.round(F.col("target") - epochs * size).cast("long"))
+    filled = (size > 0) & (F.col("rest") == size)  # the fraction rounds up to the whole source
+    targets = targets.withColumns({"epochs": F.col("epochs") + filled.cast("long"),
+                                   "rest": F.when(filled, 0).otherwise(F.col("rest"))})
     targets = materialise(targets, "mix-targets")
 
     def at_cut(parts: DataFrame, key: str, amount: str, rest: str) -> DataFrame:
