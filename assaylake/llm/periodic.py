@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.llm.words import followed, hashed_windows, hashed_words, window_places
+from assaylake.llm.words import followed, hashed_windows, hashed_words, pieces, window_places
 
 #: Least length of a run in words, and how often its period must fit into it.
 LEAST_WORDS = 24
@@ -123,18 +123,20 @@ def collapsed(text: str | None, found: list[tuple[int, int, int]]) -> str:
 
 def periodic_runs(text: Column, least_words: int = LEAST_WORDS, least_periods: int = LEAST_PERIODS) -> Column:
     """The runs of a text column (``runs``) and the text with only the first period of each (``collapsed``)."""
-    run = pa.struct([(name, pa.int64()) for name in ("start", "length", "period")])
 
-    @F.arrow_udf(f"runs {RUNS}, collapsed string")
-    def found(texts: pa.Array) -> pa.Array:
+    def of_piece(texts: pa.Array) -> pa.StructArray:
         by_text = runs_of_texts(texts, least_words, least_periods)
         listed = [by_text.get(i, []) for i in range(len(texts))]
-        flat = np.array([r for of_text in listed for r in of_text], np.int64).reshape(-1, 3)
+        columns = np.array([r for of_text in listed for r in of_text], np.int64).reshape(-1, 3).T
         offsets = np.concatenate(([0], np.cumsum([len(r) for r in listed]))).astype(np.int32)
         arrays = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(
-            [pa.array(np.ascontiguousarray(column)) for column in flat.T], fields=list(run)))
-        texts_left = pa.array([collapsed(t, r) for t, r in zip(texts.to_pylist(), listed)], pa.string())
-        return pa.StructArray.from_arrays([arrays, texts_left], ["runs", "collapsed"])
+            [pa.array(np.ascontiguousarray(c)) for c in columns], ["start", "length", "period"]))
+        left = pa.array([collapsed(t.as_py(), r) for t, r in zip(texts, listed)], pa.string())
+        return pa.StructArray.from_arrays([arrays, left], ["runs", "collapsed"])
+
+    @F.arrow_udf(f"runs {RUNS}, collapsed string")
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([of_piece(piece) for _, piece in pieces(texts)] or [of_piece(texts)])
 
     return found(text)
 

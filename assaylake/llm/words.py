@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 _SPACE = np.zeros(256, bool)
@@ -14,6 +17,20 @@ _HALF = np.uint64(32)
 _KEEP = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 #: Longer words are hashed one by one.
 _SHORT = 64
+#: Bytes of text that are worked on at once; the hashes and places of their words take many times as much memory.
+PIECE_BYTES = 1 << 21
+
+
+def pieces(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """The texts in slices of about ``PIECE_BYTES``, each with the place of its first text.
+
+    Texts are never cut; one that is longer makes a slice longer.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    edges = [0, *(np.flatnonzero(np.diff(ends // PIECE_BYTES)) + 1).tolist(), len(texts)]
+    for start, end in zip(edges, edges[1:]):
+        if end > start:
+            yield start, texts[start:end]
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
