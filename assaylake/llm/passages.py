@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaylake.llm.tables import by_merge, materialise, read_table
-from assaylake.llm.words import hashed_windows, hashed_words, window_places
+from assaylake.llm.words import hashed_windows, hashed_words, pieces, window_places
 
 WINDOW_WORDS = 13
 #: Counters of each of the two rows of the sketch: about one for every byte of text,
@@ -32,7 +32,7 @@ MOST_COUNTERS = 1 << 28
 #: Parts in which a row of the sketch is merged.
 PARTS = 256
 #: Windows that a task gathers before it hands them over.
-GATHERED = 4_000_000
+GATHERED = 2_000_000
 
 
 def _windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,11 +77,12 @@ def _task_sketches(length: int, counters: int):
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n = [], 0
         for batch in batches:
-            waiting.append(_windows(batch["text"], length)[0])
-            n += len(waiting[-1])
-            if n >= GATHERED:
-                yield handed_over(np.concatenate(waiting))
-                waiting, n = [], 0
+            for _, texts in pieces(batch["text"]):
+                waiting.append(_windows(texts, length)[0])
+                n += len(waiting[-1])
+                if n >= GATHERED:
+                    yield handed_over(np.concatenate(waiting))
+                    waiting, n = [], 0
         if n:
             yield handed_over(np.concatenate(waiting))
 
@@ -172,14 +173,16 @@ def _candidates(length: int, counters: int, shared):
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n = [], 0
         for batch in batches:
-            hashes, text, place = _windows(batch["text"], length)
-            kept = _taken_for_repeated(hashes, shared.value, counters)
-            text = text[kept]
-            waiting.append((hashes[kept], batch["doc_id"].to_numpy()[text], batch["content"].to_numpy()[text], place[kept]))
-            n += len(kept)
-            if n >= GATHERED // 4:
-                yield resolved(*map(np.concatenate, zip(*waiting)))
-                waiting, n = [], 0
+            ids, contents = batch["doc_id"].to_numpy(), batch["content"].to_numpy()
+            for start, texts in pieces(batch["text"]):
+                hashes, text, place = _windows(texts, length)
+                kept = _taken_for_repeated(hashes, shared.value, counters)
+                text = text[kept] + start
+                waiting.append((hashes[kept], ids[text], contents[text], place[kept]))
+                n += len(kept)
+                if n >= GATHERED // 2:
+                    yield resolved(*map(np.concatenate, zip(*waiting)))
+                    waiting, n = [], 0
         if n:
             yield resolved(*map(np.concatenate, zip(*waiting)))
 
