@@ -26,8 +26,10 @@ from assaylake.llm.tables import by_merge, materialise, read_table
 from assaylake.llm.words import hashed_windows, hashed_words, pieces, window_places
 
 WINDOW_WORDS = 13
-#: Counters of each of the two rows of the sketch: about one for every byte of text,
-#: but no more than this. The sketch that tasks receive has one bit for each, so at most 64 MB.
+#: Counters of each of the two rows of the sketch: one for every two to four bytes of text, so
+#: about one window in ten is taken for repeated by mistake, but no more than this. The sketch
+#: that tasks receive has one bit for each, so at most 64 MB. Beyond one gigabyte of text
+#: more windows pass, and beyond some ten gigabytes all are grouped.
 MOST_COUNTERS = 1 << 28
 #: Parts in which a row of the sketch is merged.
 PARTS = 256
@@ -166,6 +168,8 @@ def _candidates(length: int, counters: int, shared):
         rows = np.concatenate((own_rows, later[begins]))
         spans = places[rows] + (np.concatenate((np.ones(len(own_rows), np.int64), counts)) << 32)
         known = np.arange(len(rows)) >= len(own_rows)
+        by_text = np.lexsort((places[rows], texts[rows], ids[rows]))  # neighbours share most bytes when they are moved
+        rows, spans, known = rows[by_text], spans[by_text], known[by_text]
         return pa.RecordBatch.from_arrays(
             [pa.array(hashes[rows].view(np.int64), mask=known), pa.array(ids[rows]), pa.array(texts[rows]), pa.array(spans)],
             ["window", "doc_id", "content", "span"])
@@ -200,7 +204,7 @@ def later_copies(docs: DataFrame, length: int = WINDOW_WORDS, most_counters: int
     rows = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("content"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counters = min(most_counters, 1 << max(16, int(size).bit_length()))
+    counters = min(most_counters, 1 << max(16, int(size // 4).bit_length()))
     shared = docs.sparkSession.sparkContext.broadcast(repeated_counters(rows, length, counters))
     found = rows.mapInArrow(_candidates(length, counters, shared), "window long, doc_id long, content long, span long")
     # Copies known as such need no comparison; they are spread out by themselves.
