@@ -34,9 +34,9 @@ def training_set(records: DataFrame, fingerprints: DataFrame, molecules: DataFra
     Records meet the latest fingerprint of their molecule (inner join) and
     the registry descriptors (left join, molecule ids are unique there).
     """
-    latest = (FP.latest_fingerprints(fingerprints)
-              .where(F.col("kind") == F.lit(kind))
-              .select("molecule_id", "on_bits"))
+    own = records.select("molecule_id").distinct()
+    latest = FP.latest_fingerprints(
+        fingerprints.where(F.col("kind") == F.lit(kind)).join(own, "molecule_id", "left_semi")).select("molecule_id", "on_bits")
     desc = molecules.select("molecule_id", "mw", "logp", "num_h_donors", "num_h_acceptors")
     rec = records.select("activity_id", "molecule_id", "pic50")
     rows = rec.join(latest, "molecule_id").join(desc, "molecule_id", "left").select(*TRAINING_COLUMNS)

@@ -24,6 +24,7 @@ from assaylake.operators import scoring as SC
 from assaylake.operators import similarity as SIM
 from assaylake.operators import targets as TG
 from assaylake.operators import training as TR
+from assaylake.plans import upkeep
 from assaylake.sources.tables import Tables
 
 # Default parameters: the example target and model of the catalogue, the
@@ -36,6 +37,7 @@ DEFAULTS = {
     "size": 20,
     "target_size": 100,
     "t": 0.8,
+    "changed_share": 0.1,
 }
 
 
@@ -379,6 +381,8 @@ POTENCY_FROM_VALUE_SQL = C.CAPPED_POTENCY_SQL
 CURATE_POTENCY_SQL = C.CURATED_POTENCY_SQL
 CONSENSUS_POTENCY_SQL = PO.CONSENSUS_POTENCY_SQL
 ACTIVITY_CLIFFS_SQL = _p(PO.activity_cliffs_sql(SIM.FINGERPRINT_SIMILARITY_PAIRS_SQL))
+APPLICABILITY_DOMAIN_SQL = upkeep.applicability_domain_sql(MF.PARSED_LINES_SQL)
+RETRAIN_ON_NEW_RECORDS_SQL = upkeep.RETRAINING_REPORT_SQL.format(share=DEFAULTS["changed_share"])
 SCORE_WITH_STORED_MODELS_SQL = SC.stored_scores_sql(MF.PARSED_LINES_SQL)
 ATTACH_DESCRIPTORS_SQL = C.POTENCY_WITH_DESCRIPTORS_SQL
 SEARCH_TARGETS_SQL = _p(TG.MATCHING_TARGETS_SQL)
@@ -483,6 +487,17 @@ def score_with_stored_models(spark: SparkSession, root: str) -> DataFrame:
                                          _work(spark, "stored_scores"))
 
 
+def applicability_domain(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return upkeep.applicability_domain(t.molecule_lines, t.stored_models, t.activities)
+
+
+def retrain_on_new_records(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return upkeep.retrain_on_new_records(spark, t.stored_models, t.model_features, t.activities, t.fingerprints,
+                                         _work(spark, "refitted_models"), DEFAULTS["changed_share"])
+
+
 def build_similarity_network(spark: SparkSession, root: str) -> DataFrame:
     from assaylake.plans import jobs
     _, edges = jobs.build_similarity_network(

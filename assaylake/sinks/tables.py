@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from assaylake.session import fresh_work_dir
+
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> str:
@@ -17,6 +19,16 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     return path
 
 
+def materialise(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once below the shared work folder and read it back.
+
+    The copy is computed once however often it is read, survives lost
+    executors, and gives the planner the true size of the data.
+    """
+    path = write_table(df, fresh_work_dir(df.sparkSession, purpose))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 METRIC_REPORT = "model_name string, stage string, fold int, metric string, value double"
 
 
