@@ -2,11 +2,10 @@
 
 ``node_pairs`` scores every pair of a bounded node sample (the sample size is
 a parameter, so the pair count is known in advance). For whole tables,
-``set_similarity_join`` finds all pairs above a Tanimoto threshold without
-forming all pairs: each set keeps a prefix of its rarest elements, only sets
-sharing a prefix element become candidates, and candidates are checked
-exactly. ``approx_set_similarity_join`` swaps the prefix for banded MinHash
-signatures and still checks candidates exactly, so it may miss pairs but
+``set_similarity_join`` finds all pairs above a Tanimoto threshold: sets are
+dealt into cells around pivots, and cells too far from a set are passed over
+(see ``nearest``). ``approx_set_similarity_join`` takes its candidates from
+banded MinHash signatures and checks them exactly, so it may miss pairs but
 never returns a wrong one.
 """
 
@@ -19,10 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import structures as S
-from assaylake.operators import ranking
-
-_EPS = 1e-9
-
+from assaylake.operators import families, nearest, ranking
+from assaylake.sinks.tables import materialise
 
 def shingle_features(molecules: DataFrame, width: int = S.SHINGLE_WIDTH) -> DataFrame:
     """Sorted distinct shingles of every registered structure and their count."""
@@ -66,12 +63,6 @@ def bag_tanimoto(pairs: DataFrame, width: int = S.SHINGLE_WIDTH) -> DataFrame:
     return scored.select("src", "dst", F.when(denom > 0, common / denom).alias("bag_similarity"))
 
 
-def _prefix_length(size, t: float):
-    # Lossless prefix for Jaccard threshold t: |x| - ceil(t|x|) + 1 (a small
-    # epsilon keeps floating-point round-up from shortening it).
-    return size - F.ceil(F.lit(t) * size - F.lit(_EPS)) + 1
-
-
 # Sets over a universe of at most this many distinct elements are packed into
 # 64-bit words and compared with bit counts; larger universes compare arrays.
 MAX_PACKED_ELEMENTS = 64 * 64
@@ -143,27 +134,22 @@ def _checked_pairs(enc: EncodedSets, cand: DataFrame, t: float) -> DataFrame:
     return hits.where(F.col("similarity") >= F.lit(t)).dropDuplicates(["a", "b"])
 
 
+def numbered_sets(items: DataFrame, id_col: str, set_col: str) -> DataFrame:
+    """``id`` and ``elements`` of each set; elements that are text are replaced by their hashes."""
+    text = items.schema[set_col].dataType.elementType.typeName() == "string"
+    elements = F.transform(set_col, lambda x: F.xxhash64(x)) if text else F.col(set_col).cast("array<bigint>")
+    return items.select(F.col(id_col).alias("id"), elements.alias("elements"))
+
+
 def set_similarity_join(items: DataFrame, id_col: str, set_col: str, t: float) -> DataFrame:
-    """Exact all-pairs Tanimoto >= t over distinct-element sets, by prefix filtering.
-
-    ``items`` has one row per id with a non-empty set. Output: a < b (ids),
-    similarity. Elements are ranked by ascending global frequency, so each
-    prefix holds the rarest elements and hot elements rarely join. Candidate
-    rows carry both sets, so the exact check happens where candidates are
-    formed: only pairs that reach t leave the join stage, and candidate pairs
-    are never shuffled.
+    """Exact join of all sets whose Tanimoto similarity reaches t.
+
+    ``items`` has one row per id (text) with a non-empty set of distinct
+    elements. Output: a < b (ids), similarity.
     """
     if not 0 < t <= 1:
         raise ValueError("threshold must be in (0, 1]")
-    enc = encode_sets(items, id_col, set_col)
-    carried = ["words"] if enc.n_words else ["ids"]
-    prefixes = enc.rows.select(
-        "id", "n", *carried, F.explode(F.slice("ids", F.lit(1), _prefix_length(F.col("n"), t))).alias("e"))
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    cand = a.join(b, (F.col("a.e") == F.col("b.e")) & (F.col("a.id") < F.col("b.id"))
-                  & (F.lit(t) * F.col("a.n") <= F.col("b.n") + F.lit(_EPS))
-                  & (F.lit(t) * F.col("b.n") <= F.col("a.n") + F.lit(_EPS)))
-    return _checked_pairs(enc, cand, t)
+    return nearest.similar_sets(numbered_sets(items, id_col, set_col), t)
 
 
 def minhash_bands(t: float, recall: float = 0.99) -> tuple[int, int]:
@@ -217,10 +203,28 @@ def similarity_join_approx(molecules: DataFrame, t: float = 0.8) -> DataFrame:
     return approx_set_similarity_join(structure_items(molecules), "smiles", "sh", t)
 
 
+def _printed(latest_fps: DataFrame, kind: str) -> DataFrame:
+    return latest_fps.where((F.col("kind") == F.lit(kind)) & (F.size("on_bits") > 0))
+
+
 def fingerprint_similarity_join(latest_fps: DataFrame, kind: str = "PubChem", t: float = 0.8) -> DataFrame:
     """Pairs of molecules whose current fingerprints of one kind reach Tanimoto t."""
-    items = latest_fps.where((F.col("kind") == F.lit(kind)) & (F.size("on_bits") > 0))
-    return set_similarity_join(items, "molecule_id", "on_bits", t)
+    return set_similarity_join(_printed(latest_fps, kind), "molecule_id", "on_bits", t)
+
+
+def fingerprint_families(latest_fps: DataFrame, kind: str = "PubChem", t: float = 0.8) -> DataFrame:
+    """``molecule_id`` and ``family`` of every molecule with a non-empty fingerprint of the kind.
+
+    Molecules belong together that are linked by a chain of pairs whose
+    similarity reaches ``t``; the family is named by its first molecule.
+    Molecules with equal fingerprints are compared as one.
+    """
+    printed = materialise(_printed(latest_fps, kind).select("molecule_id", "on_bits"), "family-fingerprints")
+    sets = materialise(printed.groupBy("on_bits").agg(F.min("molecule_id").alias("first")), "distinct-fingerprints")
+    linked = families.connected_families(nearest.similar_sets(numbered_sets(sets, "first", "on_bits"), t, forest=True))
+    named = sets.join(linked, sets["first"] == linked["member"], "left").select(
+        "on_bits", F.coalesce("family", "first").alias("family"))
+    return printed.join(named, "on_bits").select("molecule_id", "family")
 
 
 # Reference SQL (DuckDB); {model_name}, {target_size}, {t}, {kind} are parameters.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from assaylake.functions import structures as S
 from assaylake.operators import accuracy as AC
 from assaylake.operators import curation as C
+from assaylake.operators import families
 from assaylake.operators import fingerprints as FP
 from assaylake.operators import molfiles as MF
 from assaylake.operators import network as NET
@@ -487,6 +488,12 @@ def score_with_stored_models(spark: SparkSession, root: str) -> DataFrame:
                                          _work(spark, "stored_scores"))
 
 
+def family_split(spark: SparkSession, root: str) -> DataFrame:
+    latest = FP.latest_fingerprints(_tables(spark, root).fingerprints)
+    members = SIM.fingerprint_families(latest, DEFAULTS["kind"], DEFAULTS["t"])
+    return families.split_families(members).select("molecule_id", "family", "n_members", "split")
+
+
 def applicability_domain(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return upkeep.applicability_domain(t.molecule_lines, t.stored_models, t.activities)
