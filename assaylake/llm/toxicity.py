@@ -38,6 +38,8 @@ WORD_CHARS = 6
 #: What is left of a toxic document's weight with every toxic opening found in it.
 COVERED = 0.6
 ORDINARY_BYTES = 4096
+#: Ordinary documents that the ordinary dictionary is trained on at most, spread evenly over the sample.
+ORDINARY_ROWS = 1500
 #: Savings above this many bytes count as this many.
 TOP_SAVING = 8
 
@@ -93,26 +95,32 @@ def features(savings: np.ndarray) -> np.ndarray:
     return np.concatenate(([1.0], np.sqrt(share), np.log1p(reached[[2, 4]]), [min(savings.max(), 2 * TOP_SAVING) / 8]))
 
 
-def fit_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
-    """Content of the toxic and the ordinary dictionary.
+def distinct_words(texts: list[str]) -> dict[str, tuple[str, ...]]:
+    """The distinct words of each text. Texts share their words, which keeps them small."""
+    known: dict[str, str] = {}
+    return {text: tuple({known.setdefault(word, word) for word in text.split()}) for text in set(texts)}
+
+
+def fit_dictionaries(toxic: list[str], ordinary: list[str], words_of: dict[str, tuple[str, ...]]) -> tuple[bytes, bytes]:
+    """Content of the toxic and the ordinary dictionary, from texts and their distinct words.
 
     The words that begin with toxic openings make up the toxic dictionary, the
     most telling last, where matches cost least. Only the first characters of
     a word are kept, since ordinary words end alike.
     """
-    words = [set(text.split()) for text in sorted(set(toxic))]
+    words = [words_of[text] for text in sorted(set(toxic))]
     telling = []
-    for opening in reversed(toxic_openings(words, [set(text.split()) for text in sorted(set(ordinary))])):
+    for opening in reversed(toxic_openings(words, [words_of[text] for text in sorted(set(ordinary))])):
         kept = max(WORD_CHARS, len(opening))
         found = Counter(o for held in words for o in {w[:kept] for w in held if w.startswith(opening)})
         telling += sorted(found, key=lambda o: (found[o], o))
-    return f" {' '.join(telling)} ".encode(), _train(ordinary[:1500])
+    return f" {' '.join(telling)} ".encode(), _train(ordinary[::-(-len(ordinary) // ORDINARY_ROWS) or 1])
 
 
-def toxic_openings(toxic: list[set[str]], ordinary: list[set[str]]) -> list[str]:
+def toxic_openings(toxic: list[tuple[str, ...]], ordinary: list[tuple[str, ...]]) -> list[str]:
     """Openings of words that single out toxic documents, the most telling first.
 
-    Each document is given by its words. An opening is taken if more toxic
+    Each document is given by its distinct words. An opening is taken if more toxic
     documents hold it than chance explains among as many openings. Every
     opening taken lowers the weight of the documents that hold it, so the next
     one is sought where wording is still missing: in smaller languages, and
@@ -127,14 +135,14 @@ def toxic_openings(toxic: list[set[str]], ordinary: list[set[str]]) -> list[str]
             return 0.0
         return 2 * (ours * log(ours / (both * share)) + (theirs * log(theirs / (both * (1 - share))) if theirs else 0))
 
-    def shortest(documents: list[set[str]]) -> Counter:
+    def shortest(documents: list[tuple[str, ...]]) -> Counter:
         return Counter(o for words in documents for o in {w[:OPENING] for w in words if len(w) >= OPENING})
 
     ours, theirs = shortest(toxic), shortest(ordinary)
     least = 2 * log(max(2, len(ours.keys() | theirs.keys())))
     promising = {o for o, n in ours.items() if evidence(n, theirs[o]) >= least}
 
-    def openings(words: set[str]) -> set[str]:
+    def openings(words: tuple[str, ...]) -> set[str]:
         return {w[:end] for w in words if w[:OPENING] in promising for end in range(OPENING, len(w) + 1)}
 
     holders = defaultdict(list)
@@ -170,12 +178,13 @@ def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     dictionary knows. With a class missing, every text scores 0.
     """
     toxic, ordinary = [t.lower() for t in toxic], [t.lower() for t in ordinary]
-    final = fit_dictionaries(toxic, ordinary)
+    words_of = distinct_words(toxic + ordinary)
+    final = fit_dictionaries(toxic, ordinary, words_of)
     if len(toxic) < 2 or len(ordinary) < 2:
         return ToxicityModel(*final, weights=(-20.0, *[0.0] * (len(features(np.zeros(1, np.int64))) - 1)))
     rows, labels = [], []
     for half in (0, 1):
-        savings = window_savings(*fit_dictionaries(toxic[half::2], ordinary[half::2]))
+        savings = window_savings(*fit_dictionaries(toxic[half::2], ordinary[half::2], words_of))
         for label, texts in ((1, toxic), (0, ordinary)):
             for text in texts[1 - half::2]:
                 rows.append(features(savings(text)))
@@ -215,7 +224,9 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     texts = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
              .select("doc_id", "toxic", F.substring("text", start.cast("int"), F.lit(FIT_CHARS)).alias("text")))
     rows = sorted(texts.collect(), key=lambda r: (r.doc_id, r.text))
-    return fit([r.text for r in rows if r.toxic], [r.text for r in rows if not r.toxic])
+    toxic, ordinary = [r.text for r in rows if r.toxic], [r.text for r in rows if not r.toxic]
+    del rows
+    return fit(toxic, ordinary)
 
 
 def score_column(text: Column, model: ToxicityModel) -> Column:
