@@ -44,7 +44,7 @@ def repeated_windows(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
         windows.groupBy("hash_a", "hash_b")
         .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times"))
         .where("times > 1").drop("times"), "line-first")
-    apart = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") >= F.col("first.place") + lines)
+    apart = ~F.col("doc_id").eqNullSafe(F.col("first.doc_id")) | (F.col("place") >= F.col("first.place") + lines)
     return windows.join(first, ["hash_a", "hash_b"]).where(apart).select("doc_id", "start", "end")
 
 

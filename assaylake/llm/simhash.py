@@ -125,6 +125,12 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     """
     prints = materialise(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("bits")),
                          "simhash-fingerprints")
+    return (prints.join(_groups(prints, max_bits), "bits")
+            .select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"))
+
+
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Group of every distinct fingerprint (``bits``): ``component`` and its smallest document id."""
     distinct = materialise(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     members = connected_components(links(distinct, max_bits), "a", "b")
     grouped = (distinct.join(members, distinct.bits == members.node, "left")
@@ -132,19 +138,25 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     grouped = materialise(grouped, "simhash-grouped")
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     smallest = materialise(smallest, "simhash-components")
-    named = materialise(grouped.join(smallest, "component").select("bits", "component_id"), "simhash-named")
-    return (prints.join(named, "bits")
-            .select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"))
+    return materialise(grouped.join(smallest, "component").select("bits", "component", "component_id"), "simhash-named")
 
 
-def keep_one_per_group(docs: DataFrame, **settings) -> DataFrame:
-    """The documents that come first in their group of near duplicates, with all their columns.
+def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The document that comes first in each group of near duplicates, with all its columns.
 
-    Of rows that repeat a document id one is kept.
+    The first one has the smallest id; rows without an id come last. Of rows
+    equal in id and text one is kept.
     """
-    groups = group_near_duplicates(docs, **settings)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(by_merge(materialise(first, "simhash-kept")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    content = F.xxhash64("text")
+    prints = materialise(docs.select("doc_id", content.alias("content"), fingerprint_column(
+        F.col("text"), shingle_words).alias("bits")), "simhash-fingerprints")
+    first = (prints.join(_groups(prints, max_bits), "bits").groupBy("component")
+             .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "content")).alias("first")))
+    first = materialise(first.select(F.col("first.doc_id").alias("_first_id"), F.col("first.content").alias("_content")),
+                        "simhash-kept")
+    same = F.col("doc_id").eqNullSafe(F.col("_first_id")) & (content == F.col("_content"))
+    kept = docs.join(by_merge(first), same)
+    return kept.dropDuplicates(["_first_id", "_content"]).drop("_first_id", "_content")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
