@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assaylake.sinks.tables import materialise
+
 DEFAULT_BUCKETS = 256
 _ALL = "_all_rows"
 
@@ -156,13 +158,22 @@ def global_row_number(df: DataFrame, group_cols: list[str], order_col: str,
     return out.drop(_ALL) if not group_cols else out
 
 
-def order_proxy(text: Column) -> Column:
-    """A long that never decreases as the string grows in byte order.
+def numbered_in_order(df: DataFrame, order_cols: list[str], name: str = "row_number") -> DataFrame:
+    """1-based row number of the whole table in the order of any columns, text included.
 
-    It is built from the first 7 UTF-8 bytes, so it can serve as the bucket
-    key of ``global_row_number`` with the string itself as tie column.
+    Ranges of the order are dealt to tasks by sampled bounds, so ids that begin
+    alike are spread as well. Each task numbers its range; the sizes of the
+    ranges before it give what is to be added.
     """
-    return F.conv(F.rpad(F.hex(F.substring(text, 1, 7)), 14, "0"), 16, 10).cast("long")
+    ranged = materialise(df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+                         .withColumn("_place", F.monotonically_increasing_id()), "ordered-ranges")
+    of_range = F.shiftright("_place", 33)  # the id holds the task above and the row in it below 33 bits
+    sizes = ranged.groupBy(of_range.alias("_range")).agg(F.count("*").alias("_size"))
+    ahead = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(ahead), F.lit(0)).alias("_offset"))
+    own = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (ranged.withColumn("_range", of_range).join(offsets, "_range")
+            .withColumn(name, F.col("_offset") + own + 1).drop("_place", "_range", "_offset"))
 
 
 def contiguous_fold(row_number: Column, n: Column, k: int) -> Column:

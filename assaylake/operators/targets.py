@@ -12,8 +12,7 @@ def search_targets(targets: DataFrame, term: str) -> DataFrame:
     """Targets whose name contains ``term`` (Unicode lower case on both sides),
     numbered 0.. in target_id order."""
     hits = targets.where(F.lower(F.col("pref_name")).contains(term.lower()))
-    numbered = ranking.global_row_number(
-        hits.withColumn("_key", ranking.order_proxy(F.col("target_id"))), [], "_key", ["target_id"])
+    numbered = ranking.numbered_in_order(hits, ["target_id"])
     return numbered.select((F.col("row_number") - 1).alias("search_idx"), "target_id",
                            "pref_name", "target_type", "organism")
 

@@ -139,7 +139,7 @@ def write_network_snapshot(spark: SparkSession, scored: DataFrame, model_name: s
 
 def validate_molecule_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Line counts by problem for every file; blank and invalid lines are written to quarantine."""
-    parsed = MF.parse_molecule_lines(lines)
+    parsed = sinks.materialise(MF.parse_molecule_lines(lines), "parsed-lines")
     sinks.write_table(MF.quarantined_lines(lines, parsed), f"{out_dir}/quarantine")
     return MF.validate_molecule_files(lines, parsed)
 

@@ -29,12 +29,12 @@ def read_indexed_csv(spark: SparkSession, path: str, schema: T.StructType,
 def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Saved records: CSV with a header, whose columns are found by name.
 
-    Text comes back exactly as saved, blanks and quotes included; an empty field
+    Text comes back exactly as saved, blanks, quotes and line breaks included; an empty field
     is null and a quoted empty one is empty text. Columns that the header has
     beyond ``schema``, such as a row index, are left out; missing ones are an error.
     """
     never = "\u0000"  # stands for null, so that quoted empty text is not taken for it
-    rows = spark.read.options(header=True, escape='"', nullValue=never).csv(path)
+    rows = spark.read.options(header=True, escape='"', nullValue=never, multiLine=True).csv(path)
     missing = [c for c in schema.names if c not in rows.columns]
     if missing:
         raise ValueError(f"{path} lacks columns {missing}")

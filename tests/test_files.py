@@ -54,3 +54,11 @@ def test_metric_report_appends(spark):
     sinks.write_metrics(rep, f"{d}/m", "m2")
     back = spark.read.parquet(f"{d}/m")
     assert sorted(r["model_name"] for r in back.collect()) == ["m1", "m2"]
+
+
+def test_records_keep_line_breaks(spark):
+    d = tempfile.mkdtemp()
+    rows = [(1, "two\nlines"), (2, "carriage\r\nreturn"), (3, ' "quoted", with a comma '), (4, ""), (5, None)]
+    df = spark.createDataFrame(rows, "activity_id long, standard_value string")
+    df.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{d}/r")
+    assert sorted(map(tuple, files.read_records(spark, f"{d}/r", df.schema).collect())) == rows

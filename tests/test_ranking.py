@@ -40,3 +40,14 @@ def test_global_row_number_is_a_permutation(spark):
         items.sort()
         assert [x[2] for x in items] == list(range(1, len(items) + 1))
         assert all(x[3] == len(items) for x in items)
+
+
+def test_text_keys_are_numbered_over_many_tasks(spark):
+    ids = [f"TGT{i:09}" for i in range(400)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = ranking.numbered_in_order(spark.createDataFrame([(i,) for i in ids[::-1]], "id string"), ["id"])
+        assert [r.id for r in numbered.orderBy("row_number").collect()] == ids
+        assert sorted(r.row_number for r in numbered.collect()) == list(range(1, 401))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
