@@ -118,7 +118,12 @@ class _Page:
                     break
             tags.append(name)
             parents.append(open_elements[-1])
-            furniture.append(BY_TAG if name in FURNITURE else _furniture(name, token[3]) if token[3] else 0)
+            kind = _furniture(name, token[3]) if token[3] else 0
+            if name == "header" and any(tags[i] == "article" for i in open_elements):
+                kind = 0 if kind == LAYOUT else kind  # the headline of the article, not the page's header
+            elif name in FURNITURE:
+                kind = BY_TAG
+            furniture.append(kind)
             if name not in VOID and not token[3].endswith("/"):
                 open_elements.append(len(tags) - 1)
             elif name not in INLINE:
@@ -223,8 +228,16 @@ class _Page:
         return best
 
     def content(self) -> list[bool]:
-        """Whether each element belongs to the main text."""
+        """Whether each element belongs to the main text.
+
+        Where the densest part lies in an element marked as the article, all of
+        that element belongs to it, short sections and lists of links included.
+        """
         n = len(self.tag)
+        marked, _ = self._articles()
+        article = [0] * n  # the outermost one around each element
+        for i in range(1, n):
+            article[i] = article[self.parent[i]] or (i if i in marked and not self.left_out[i] else 0)
         density = self.densities()
         best = self._densest(density)
         children: list[list[int]] = [[] for _ in range(n)]
@@ -235,7 +248,7 @@ class _Page:
         threshold, search = None, [0]
         while search:
             top = search.pop()
-            node = best[top]
+            node = article[best[top]] or best[top]
             path = [node]
             while path[-1] != top:
                 path.append(self.parent[path[-1]])
