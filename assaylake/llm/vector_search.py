@@ -9,8 +9,12 @@ it. No product of a query and a row from two nodes can exceed
 
 for the centres q and r. Both trees are walked down together, and a pair of
 nodes is dropped when that bound stays below the worst k-th score of its
-queries, which the sample has shown to be reached already. Rows of the
-remaining pairs meet in blocks of queries, and their products are exact.
+queries, which the sample has shown to be reached already. Queries of
+neighbouring leaves form groups, a row goes to every group that still needs its
+leaf, and the products there are exact.
+
+The bound drops clusters that point elsewhere. Vectors spread evenly in many
+dimensions leave it nothing to drop; every row then meets every group.
 """
 
 from __future__ import annotations
@@ -32,8 +36,10 @@ SAMPLE_ROWS = 4096
 LEAF_ROWS = 64
 MAX_LEAVES = 256
 #: Queries that are compared in one go, and parts that the data is dealt into for each of these groups.
-GROUP_QUERIES = 1024
+GROUP_QUERIES = 4096
 PARTS = 16
+#: Scores that a task holds at a time.
+SCORES_AT_ONCE = 1 << 21
 _NO_SCORE = np.iinfo(np.int64).min
 
 
@@ -141,8 +147,23 @@ def _assign(vectors: DataFrame, tree: CoverTree, sample_ids: np.ndarray, sample:
     return vectors.mapInPandas(assign, "vec_id long, codes array<long>, is_query boolean, leaf int, floor long, away array<double>")
 
 
+def _pack_groups(tree: CoverTree, counts: np.ndarray) -> dict[int, int]:
+    """Group of every leaf with queries; neighbouring leaves share one up to ``GROUP_QUERIES`` queries."""
+    group_of, filled, waiting = {}, 0, [0]
+    while waiting:
+        node = waiting.pop()
+        waiting += tree.children[node]
+        if tree.children[node] or not counts[node]:
+            continue
+        new = not group_of or filled + counts[node] > GROUP_QUERIES
+        filled = counts[node] + (0 if new else filled)
+        group_of[node] = max(group_of.values(), default=-1) + new
+    return group_of
+
+
 def _surviving(tree: CoverTree, data: dict[int, np.ndarray], queries: dict[int, tuple[int, int, np.ndarray]]):
-    """Walk both trees down; returns the query groups and, for every data leaf, the groups that need it.
+    """Walk both trees down; returns the group of each query leaf, the parts of
+    each group, and for every data leaf the groups that need it.
 
     ``data`` has the distances of each leaf's rows to the nodes above it,
     ``queries`` the same with the number of queries and their worst floor.
@@ -158,8 +179,15 @@ def _surviving(tree: CoverTree, data: dict[int, np.ndarray], queries: dict[int,
         query_radius[path] = np.maximum(query_radius[path], away)
         counts[path] += number
         worst[path] = np.minimum(worst[path], floor)
+    group_of = _pack_groups(tree, counts)
+    groups: list[set[int]] = [set() for _ in range(n)]
+    sizes: dict[int, int] = {}
+    for leaf, group in group_of.items():
+        sizes[group] = sizes.get(group, 0) + int(counts[leaf])
+        for node in tree.path(leaf):
+            groups[node].add(group)
     norms = np.sqrt((tree.centres ** 2).sum(axis=1))
-    needed: dict[int, list[int]] = {}
+    needed: dict[int, set[int]] = {}
     waiting = [(0, 0)]
     while waiting:
         q, r = waiting.pop()
@@ -167,66 +195,76 @@ def _surviving(tree: CoverTree, data: dict[int, np.ndarray], queries: dict[int,
             continue
         bound = (tree.centres[q] @ tree.centres[r] + norms[q] * data_radius[r] + norms[r] * query_radius[q]
                  + query_radius[q] * data_radius[r])
-        if bound < worst[q]:
+        if bound < worst[q] or (not tree.children[r] and groups[q] <= needed.get(r, set())):
             continue
-        group = counts[q] <= GROUP_QUERIES or not tree.children[q]
-        if not group:
+        # The node with the wider ball is split, as that tightens the bound most.
+        if tree.children[q] and (not tree.children[r] or query_radius[q] > data_radius[r]):
             waiting += [(below, r) for below in tree.children[q]]
         elif tree.children[r]:
             waiting += [(q, below) for below in tree.children[r]]
         else:
-            needed.setdefault(r, []).append(q)
-    group_of = {}
-    for leaf in queries:
-        path = tree.path(leaf)[::-1]
-        group_of[leaf] = next(i for i in path if counts[i] <= GROUP_QUERIES or not tree.children[i])
-    return group_of, {g: int(-(-counts[g] // GROUP_QUERIES)) for g in set(group_of.values())}, needed
+            needed.setdefault(r, set()).update(groups[q])
+    return group_of, {g: -(-size // GROUP_QUERIES) for g, size in sizes.items()}, needed
+
+
+class _Block:
+    """Queries of one block and the best rows found for them so far.
+
+    Rows come in the order of their ids, so among equal scores the earlier row
+    wins, and a query with ``k`` rows takes higher scores only.
+    """
+
+    def __init__(self, queries: pd.DataFrame, k: int):
+        self.k, self.ids, self.codes = k, queries["vec_id"].to_numpy(), _matrix(queries["codes"])
+        floor = queries["floor"].to_numpy()
+        self.above = np.where(floor == _NO_SCORE, floor, floor - 1)
+        self.found, self.waiting = [np.empty((4, 0), np.int64)], 0
+
+    def add(self, rows: pd.DataFrame) -> None:
+        ids, codes = rows["vec_id"].to_numpy(), _matrix(rows["codes"])
+        step = max(1, SCORES_AT_ONCE // len(self.ids))
+        for start in range(0, len(ids), step):
+            scores, there = _products(self.codes, codes[start:start + step]), ids[start:start + step]
+            q, r = np.nonzero((scores > self.above[:, None]) & (self.ids[:, None] != there[None, :]))
+            self.found.append(np.stack([q, self.ids[q], there[r], scores[q, r]]))
+            self.waiting += len(q)
+            if self.waiting > SCORES_AT_ONCE // 4:
+                self.trim()
+
+    def trim(self) -> np.ndarray:
+        """Keep the ``k`` best rows of each query."""
+        found = np.concatenate(self.found, axis=1)
+        found = found[:, np.lexsort((found[2], -found[3], found[0]))]
+        rank = np.arange(found.shape[1]) - np.searchsorted(found[0], found[0])
+        last = found[:, rank == self.k - 1]
+        self.above[last[0]] = last[3]
+        self.found, self.waiting = [found[:, rank < self.k]], 0
+        return self.found[0]
 
 
 def _best_scores(k: int):
     """Compare the rows of each block: its queries come first, then its share of the data."""
-    columns = ["query_id", "vec_id", "score"]
+    def best(block: _Block) -> pd.DataFrame:
+        return pd.DataFrame(block.trim()[1:].T, columns=["query_id", "vec_id", "score"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, queries, ids, floor, best = None, [], None, None, None
-
-        def finish() -> pd.DataFrame:
-            return best if best is not None else pd.DataFrame({c: pd.Series(dtype="int64") for c in columns})
-
+        key, queries, block = None, [], None
         for batch in batches:
-            keys = batch["block"].to_numpy()
-            cuts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else []
-            for start, end in zip(cuts, [*cuts[1:], len(keys)]):
-                part = batch.iloc[start:end]
-                if keys[start] != block:
-                    yield finish()
-                    block, queries, ids, best = keys[start], [], None, None
+            for here, part in batch.groupby("block", sort=False):
+                if here != key:
+                    if block:
+                        yield best(block)
+                    key, queries, block = here, [], None
                 role = part["is_data"].to_numpy()
                 if not role.all():
                     queries.append(part[~role])
-                rows = part[role]
-                if not len(rows) or not queries:
-                    continue
-                if ids is None:
-                    asked = pd.concat(queries)
-                    ids, floor, codes = asked["vec_id"].to_numpy(), asked["floor"].to_numpy().copy(), _matrix(asked["codes"])
-                scores = _products(codes, _matrix(rows["codes"]))
-                found = rows["vec_id"].to_numpy()
-                q, r = np.nonzero((scores >= floor[:, None]) & (ids[:, None] != found[None, :]))
-                new = pd.DataFrame({"place": q, "query_id": ids[q], "vec_id": found[r], "score": scores[q, r]})
-                best = new if best is None else pd.concat([best, new])
-                best = best.sort_values(["place", "score", "vec_id"], ascending=[True, False, True], kind="stable")
-                rank = best.groupby("place").cumcount()
-                best = best[rank < k]
-                full = best[rank[rank < k] == k - 1]
-                floor[full["place"]] = np.maximum(floor[full["place"]], full["score"])
-        yield finish()
-
-    def trimmed(batches):
-        for found in compare(batches):
-            yield found[columns]
-
-    return trimmed
+                if role.any() and queries:
+                    block = block or _Block(pd.concat(queries), k)
+                    block.add(part[role])
+        if block:
+            yield best(block)
+
+    return compare
 
 
 def search_top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -278,7 +316,7 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
                     F.explode(F.sequence(F.lit(0).cast("long"), F.col("g.chunks").cast("long") - 1)).alias("chunk"), part.alias("part")))
     blocks = (asked.unionByName(rows)
               .withColumn("block", (F.col("group").cast("long") * (1 << 32) + F.col("chunk")) * PARTS + F.col("part"))
-              .repartition("block").sortWithinPartitions("block", "is_data").select("block", "is_data", "vec_id", "codes", "floor"))
+              .repartition("block").sortWithinPartitions("block", "is_data", "vec_id").select("block", "is_data", "vec_id", "codes", "floor"))
     found = blocks.mapInPandas(_best_scores(k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
