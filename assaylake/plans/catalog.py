@@ -625,10 +625,18 @@ def _structure_model(spark: SparkSession, root: str, model_name: str) -> str:
 
 
 def score_molecule_files(spark: SparkSession, root: str) -> DataFrame:
-    from assaylake.plans import modelling as MD
-    path = _structure_model(spark, root, DEFAULTS["model_name"])
-    return MD.score_molecule_files(spark, _tables(spark, root).molecule_lines, path,
-                                   _work(spark, "score_molecule_files"))
+    from assaylake.plans import jobs
+    t = _tables(spark, root)
+    chosen = F.col("model_name") == DEFAULTS["model_name"]
+    models = SC.load_models(*[table.where(chosen) for table in (t.stored_models, t.model_members, t.model_leaves, t.model_features)])
+    return jobs.score_with_stored_models(spark, t.molecule_lines, t.structure_fingerprints, models,
+                                         _work(spark, "score_molecule_files")).drop("model_name")
+
+
+SCORE_MOLECULE_FILES_SQL = f"""
+SELECT file_id, line_no, molecule_id, smiles, pic50 FROM ({SCORE_WITH_STORED_MODELS_SQL})
+WHERE model_name = '{DEFAULTS["model_name"]}'
+"""
 
 
 def propose_edits(spark: SparkSession, root: str) -> DataFrame:
@@ -644,3 +652,8 @@ def optimise_leads(spark: SparkSession, root: str) -> DataFrame:
     names = [r["model_name"] for r in runs.select("model_name").distinct().collect()]
     scorers = {name: _structure_model(spark, root, name) for name in names}
     return MD.optimise_leads(spark, runs, t.edit_fragments, scorers, _work(spark, "optimise_leads"))
+
+
+def discover_leads(spark: SparkSession, root: str) -> DataFrame:
+    from assaylake.plans import discovery
+    return discovery.discover_leads(spark, _tables(spark, root), DEFAULTS["term"], _work(spark, "discover_leads"))

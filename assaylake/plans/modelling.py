@@ -8,6 +8,8 @@ line). Stored models carry their ordered feature list.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,12 @@ from assaylake.functions import structures as S
 from assaylake.operators import edits as ED
 from assaylake.operators import fingerprints as FP
 from assaylake.operators import models as M
-from assaylake.operators import molfiles as MF
 from assaylake.operators import replay as R
 from assaylake.operators import training as TR
+from assaylake.operators.lane_search import search_lanes
+from assaylake.operators.structure_scorer import STRUCTURE_KIND, load_scorer
+from assaylake.plans import jobs
 from assaylake.sinks import tables as sinks
-from assaylake.session import checkpoint_root
-
-STRUCTURE_KIND = "Shingle"
 
 
 def fingerprint_vectors(records: DataFrame, fingerprints: DataFrame, molecules: DataFrame,
@@ -141,40 +142,6 @@ def train_structure_model(spark: SparkSession, scored: DataFrame, model_name: st
     return out_dir
 
 
-def load_structure_scorer(spark: SparkSession, model_path: str):
-    """(model, kept bucket per feature) of a stored structure model."""
-    model, names = M.load_model(spark, model_path)
-    prefix = FP.KIND_PREFIX[STRUCTURE_KIND]
-    bits = [int(n[len(prefix):]) if n.startswith(prefix) and n[len(prefix):].isdigit() else None
-            for n in names]
-    return model, bits
-
-
-def score_with(frame: DataFrame, scorer, smiles_col: str = "smiles") -> DataFrame:
-    """Add ``pic50`` from a loaded structure scorer (narrow: one projection and the model)."""
-    model, bits = scorer
-    vec = frame.withColumn("_bits", structure_bits(smiles_col)).withColumn(
-        "features", FP.align_features("_bits", bits)).drop("_bits")
-    scored = model.transform(M.with_vectors(vec))
-    return scored.withColumnRenamed("prediction", "pic50").drop("vec", "features")
-
-
-def score_structures(spark: SparkSession, frame: DataFrame, model_path: str,
-                     smiles_col: str = "smiles") -> DataFrame:
-    """Add ``pic50`` predicted by a stored structure model (feature list applied in order)."""
-    return score_with(frame, load_structure_scorer(spark, model_path), smiles_col)
-
-
-def score_molecule_files(spark: SparkSession, lines: DataFrame, model_path: str, out_dir: str) -> DataFrame:
-    """One prediction per parsed line (generated ids included), written as a table."""
-    M.load_model(spark, model_path)
-    parsed = MF.parse_molecule_lines(lines)
-    scored = score_structures(spark, parsed, model_path).select(
-        "file_id", "line_no", "molecule_id", "smiles", "pic50")
-    sinks.write_table(scored, f"{out_dir}/predictions")
-    return spark.read.parquet(f"{out_dir}/predictions")
-
-
 def propose_from_start(runs: DataFrame, fragments: DataFrame, seed: int = 42) -> DataFrame:
     """Edits proposed from each run's start structure for every lane and planned iteration."""
     bases = (R.lane_start_states(runs)
@@ -186,60 +153,19 @@ def propose_from_start(runs: DataFrame, fragments: DataFrame, seed: int = 42) ->
 
 
 def optimise_leads(spark: SparkSession, runs: DataFrame, fragments: DataFrame, scorers: dict[str, str],
-                   out_dir: str, policy: R.AcceptancePolicy = R.AcceptancePolicy(), seed: int = 42,
-                   checkpoint_every: int = 1) -> DataFrame:
+                   out_dir: str, policy: R.AcceptancePolicy = R.AcceptancePolicy(), seed: int = 42) -> DataFrame:
     """Closed loop over all runs and lanes at once: propose, score, accept.
 
-    ``scorers`` maps model_name to a stored structure model. Lane state is
-    one row per (run, lane); each iteration proposes an edit per lane, scores
-    it with the run's model and applies one step of the lane policy to lanes
-    still within their run's planned iterations. Rules passed is 4 for a
-    structure that passes the syntax check, else 0.
-
-    The runs of one model form one chain: every iteration is a projection of
-    the previous one (propose, score and step are row-wise, the fragment
-    library is broadcast). The lane state is one small row per lane, so it
-    is written below ``out_dir`` after every iteration by default: the plan
-    of each step stays short and a lost executor costs one step.
+    ``scorers`` maps model_name to a stored structure model; a run whose model
+    has none is an error. Writes the log of proposals and the final, local-optima
+    and optimized result sets, and returns the results.
     """
-    checkpoint_root(spark)
-    runs = runs.select("run_id", "model_name", "start_smiles", "start_score", "lanes", "iterations").cache()
+    runs = runs.select("run_id", "model_name", "start_smiles", "start_score", "lanes", "iterations")
+    without = runs.where(~F.col("model_name").isin(list(scorers))).first()
+    if without or not scorers:
+        raise ValueError(f"no scorer is stored for the model of run {without and without['run_id']}")
     library = ED.fragment_library(fragments)
-    step = R._step(policy, F.col("start_score"))
-    rules = F.when(S.valid_structure(F.col("smiles")), F.lit(4)).otherwise(F.lit(0))
-    finals = []
-    for model_name, path in sorted(scorers.items()):
-        mine = runs.where(F.col("model_name") == F.lit(model_name))
-        max_iter = mine.agg(F.max("iterations")).first()[0] or 0
-        if not max_iter:
-            continue
-        scorer = load_structure_scorer(spark, path)
-        state = (R.lane_start_states(mine).join(mine.select("run_id", "iterations", "start_score"), "run_id")
-                 .select("run_id", "lane", "iterations", "start_score",
-                         F.struct(F.col("base_score").alias("b"), F.col("base_smiles").alias("bs"),
-                                  F.lit(0).alias("bi"), F.lit(0).alias("k"),
-                                  F.array().cast(R._EMIT).alias("emits")).alias("st")))
-        for it in range(1, max_iter + 1):
-            bases = state.select("*", F.lit(it).alias("iteration"), F.col("st.bs").alias("base_smiles"))
-            props = score_with(ED.propose_edits(bases, fragments, seed, library), scorer)
-            proposal = F.struct(F.lit(it).alias("iteration"), F.col("smiles"),
-                                F.col("pic50").alias("score"), rules.alias("rules_passed"))
-            moved = F.when(F.col("iterations") >= F.lit(it), step(F.col("st"), proposal)).otherwise(F.col("st"))
-            state = props.select("run_id", "lane", "iterations", "start_score", moved.alias("st"))
-            if it % checkpoint_every == 0 or it == max_iter:
-                # A written table cuts the lineage with one job per step.
-                step_dir = f"{out_dir}/lanes/model={model_name}/iteration={it}"
-                state.write.mode("overwrite").parquet(step_dir)
-                state = spark.read.parquet(step_dir)
-        finals.append(state.select("run_id", "lane", "st"))
-    if not finals:
-        raise ValueError("no run has a stored scorer")
-    lanes = finals[0]
-    for extra in finals[1:]:
-        lanes = lanes.unionByName(extra)
-    results = R.final_rows(lanes).unionByName(R.emitted_rows(lanes))
-    sinks.write_table(results, f"{out_dir}/results", partition_by=["kind"])
-    return spark.read.parquet(f"{out_dir}/results").select(
-        "run_id", "kind", "lane", "iteration", "smiles", "score")
-
-
+    logs = [search_lanes(runs.where(F.col("model_name") == name), library, load_scorer(spark, path), policy, seed)
+            for name, path in sorted(scorers.items())]
+    log = spark.read.parquet(sinks.write_table(reduce(DataFrame.unionByName, logs), f"{out_dir}/proposals"))
+    return jobs.replay_optimiser_runs(spark, runs, log, out_dir)
