@@ -1,73 +1,40 @@
-"""Streaming jobs: tables kept current while deliveries arrive.
-
-Each job reads a folder of Parquet delivery files with Structured Streaming
-and merges every micro-batch into a keyed table (``assaylake.sinks.keyed``)
-from ``foreachBatch``. The merges are idempotent and order-free, so a job
-that stops after any batch and restarts from its checkpoint neither loses
-nor doubles rows, and the result does not depend on how deliveries were
-batched. ``availableNow`` runs process what has arrived and stop; a
-long-running deployment uses a processing-time trigger instead.
+"""Streaming jobs: results kept current while deliveries arrive.
+
+Each job reads a folder of Parquet delivery files with Structured Streaming and
+appends what it needs of them to a Parquet table. Spark's file sink records every
+finished batch with the table, so a job that stops and starts again from its
+checkpoint neither loses nor doubles rows. The current state is an aggregation
+over the appended rows; it does not depend on the order or size of deliveries, and
+repeated rows change nothing. ``availableNow`` runs process what has arrived and
+stop; a long-running deployment uses a processing-time trigger instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from assaylake.functions import values as V
+from assaylake.operators import curation as C
+from assaylake.operators import nodes as N
 from assaylake.operators import replay as R
-from assaylake.sinks.keyed import KeyedTable, latest_by
-from assaylake.sources.tables import SCHEMAS, read_stream
+from assaylake.sources.tables import read_stream
 
 
-def _run(stream: DataFrame, handle, checkpoint: str) -> None:
-    query = (stream.writeStream
-             .foreachBatch(handle)
+def append_deliveries(rows: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Append the rows of a stream to the table at ``target`` and return all that it holds."""
+    query = (rows.writeStream.format("parquet").option("path", target)
              .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-
-
-# --- current activities -------------------------------------------------------------
-
-def activities_table(spark: SparkSession, path: str, n_buckets: int = 64) -> KeyedTable:
-    """Current activities by activity_id: the delivery with the greatest loaded_at wins."""
-    schema = SCHEMAS["activities"]
-    return KeyedTable(spark, path, schema, ["activity_id"], latest_by(["activity_id"], ["loaded_at"]),
-                      n_buckets)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 
 def ingest_activities(spark: SparkSession, deliveries: str, target: str, checkpoint: str,
-                      files_per_batch: int | None = None, n_buckets: int = 64) -> DataFrame:
-    """Merge activity deliveries into the current-activities table at ``target``.
-
-    Rows are reduced to the latest delivery per activity_id inside each
-    batch before the merge, so repeats and corrections in one batch cost one
-    row each. A late row with an older loaded_at never replaces a newer one.
-    """
-    table = activities_table(spark, target, n_buckets)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
-
-    _run(read_stream(spark, deliveries, "activities", files_per_batch), handle, checkpoint)
-    return table.current()
-
-
-# --- curated potency ------------------------------------------------------------------
-
-CURATED_STATE = T.StructType([
-    T.StructField("activity_id", T.LongType()),
-    T.StructField("loaded_at", T.TimestampType()),
-    T.StructField("target_id", T.StringType()),
-    T.StructField("molecule_id", T.StringType()),
-    T.StructField("canonical_smiles", T.StringType()),
-    T.StructField("bioactivity_class", T.StringType()),
-    T.StructField("pic50", T.DoubleType()),
-    T.StructField("keep", T.BooleanType()),
-])
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Current activities: of each activity the delivery with the greatest loaded_at."""
+    arrived = read_stream(spark, deliveries, "activities", files_per_batch)
+    return C.current_activities(append_deliveries(arrived, target, checkpoint))
 
 
 def curated_rows(activities: DataFrame) -> DataFrame:
@@ -84,149 +51,37 @@ def curated_rows(activities: DataFrame) -> DataFrame:
         F.coalesce(keep, F.lit(False)).alias("keep"))
 
 
-def curated_table(spark: SparkSession, path: str, n_buckets: int = 64) -> KeyedTable:
-    return KeyedTable(spark, path, CURATED_STATE, ["activity_id"],
-                      latest_by(["activity_id"], ["loaded_at"]), n_buckets)
-
-
-def curated_view(table: KeyedTable) -> DataFrame:
-    return table.current().where(F.col("keep")).select(
-        "activity_id", "target_id", "molecule_id", "canonical_smiles", "bioactivity_class", "pic50")
-
-
 def stream_curated_potency(spark: SparkSession, deliveries: str, target: str, checkpoint: str,
-                           files_per_batch: int | None = None, n_buckets: int = 64) -> DataFrame:
-    """Keep the curated potency table of all targets current from an activity stream.
+                           files_per_batch: int | None = None) -> DataFrame:
+    """Curated potency of all targets, kept current from an activity stream.
 
-    Curation is a function of one row, so the latest delivery of each
-    activity decides its curated row; the table keeps that delivery's
-    loaded_at and whether it survives curation.
+    Curation is a function of one row, so it is done once, on arrival; the
+    latest delivery of each activity decides its curated row.
     """
-    table = curated_table(spark, target, n_buckets)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(curated_rows(batch), batch_id)
-
-    _run(read_stream(spark, deliveries, "activities", files_per_batch), handle, checkpoint)
-    return curated_view(table)
-
-
-# --- node tables ----------------------------------------------------------------------
+    arrived = read_stream(spark, deliveries, "activities", files_per_batch)
+    rows = append_deliveries(curated_rows(arrived), target, checkpoint)
+    rest = [c for c in rows.columns if c not in ("activity_id", "loaded_at")]
+    latest = rows.groupBy("activity_id").agg(F.max(F.struct("loaded_at", *rest)).alias("row"))
+    return latest.where("row.keep").select("activity_id", *[f"row.{c}" for c in rest if c != "keep"])
 
-NODE_STATE = T.StructType([
-    T.StructField("model_name", T.StringType()),
-    T.StructField("node_id", T.StringType()),
-    T.StructField("scored_at", T.TimestampType()),
-    T.StructField("score_id", T.LongType()),
-    T.StructField("pic50", T.DoubleType()),
-    T.StructField("ord", T.LongType()),
-])
 
-
-def _node_reduce(rows: DataFrame) -> DataFrame:
-    best = rows.groupBy("model_name", "node_id").agg(
-        F.max(F.struct("scored_at", "score_id", "pic50")).alias("c"), F.min("ord").alias("ord"))
-    return best.select("model_name", "node_id", "c.scored_at", "c.score_id", "c.pic50", "ord")
-
-
-def node_table(spark: SparkSession, path: str, n_buckets: int = 64) -> KeyedTable:
-    return KeyedTable(spark, path, NODE_STATE, ["model_name", "node_id"], _node_reduce, n_buckets)
+def stream_node_upsert(spark: SparkSession, deliveries: str, target: str, checkpoint: str,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """One node per model and structure, kept current from a prediction stream."""
+    arrived = read_stream(spark, deliveries, "scored_compounds", files_per_batch)
+    rows = arrived.where("pic50 is not null").select("model_name", "smiles", "scored_at", "score_id", "pic50")
+    return N.upsert_nodes(append_deliveries(rows, target, checkpoint)).select("model_name", "node_id", "pic50", "ord")
 
 
-def stream_node_upsert(spark: SparkSession, deliveries: str, target: str, checkpoint: str,
-                       files_per_batch: int | None = None, n_buckets: int = 64) -> DataFrame:
-    """Keep one node per (model, structure) current from a prediction stream.
+def stream_proposal_replay(spark: SparkSession, runs: DataFrame, deliveries: str, target: str, checkpoint: str,
+                           files_per_batch: int | None = None,
+                           policy: R.AcceptancePolicy = R.AcceptancePolicy()) -> DataFrame:
+    """Results of the lane policy over all proposals that have arrived.
 
-    The latest (scored_at, score_id) gives the score, the smallest score_id
-    the position; rows without a score are skipped.
-    """
-    table = node_table(spark, target, n_buckets)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("pic50").isNotNull()).select(
-            "model_name", F.col("smiles").alias("node_id"), "scored_at", "score_id", "pic50",
-            F.col("score_id").alias("ord"))
-        table.merge(rows, batch_id)
-
-    _run(read_stream(spark, deliveries, "scored_compounds", files_per_batch), handle, checkpoint)
-    return table.current().select("model_name", "node_id", "pic50", "ord")
-
-
-# --- optimiser replay ---------------------------------------------------------------------
-
-PROPOSAL_STATE = T.StructType([
-    T.StructField("run_id", T.LongType()),
-    T.StructField("lane", T.IntegerType()),
-    T.StructField("iteration", T.IntegerType()),
-    T.StructField("smiles", T.StringType()),
-    T.StructField("score", T.DoubleType()),
-    T.StructField("rules_passed", T.IntegerType()),
-])
-
-LANE_STATE = T.StructType([
-    T.StructField("run_id", T.LongType()),
-    T.StructField("lane", T.IntegerType()),
-    T.StructField("n_seen", T.LongType()),
-    T.StructField("st", T.StructType([
-        T.StructField("b", T.DoubleType()),
-        T.StructField("bs", T.StringType()),
-        T.StructField("bi", T.IntegerType()),
-        T.StructField("k", T.IntegerType()),
-        T.StructField("emits", T.ArrayType(T.StructType([
-            T.StructField("kind", T.StringType()),
-            T.StructField("iteration", T.IntegerType()),
-            T.StructField("smiles", T.StringType()),
-            T.StructField("score", T.DoubleType()),
-        ]))),
-    ])),
-])
-
-_LANE = ["run_id", "lane"]
-
-
-def lane_results(states: DataFrame) -> DataFrame:
-    """final, local_optima and optimized rows from per-lane fold states."""
-    return R.final_rows(states).unionByName(R.emitted_rows(states))
-
-
-def stream_proposal_replay(spark: SparkSession, runs: DataFrame, deliveries: str, target: str,
-                           checkpoint: str, files_per_batch: int | None = None,
-                           policy: R.AcceptancePolicy = R.AcceptancePolicy(),
-                           n_buckets: int = 64) -> DataFrame:
-    """Replay the lane policy over proposals arriving in any order.
-
-    Every batch adds its proposals to the de-duplicated proposal table and
-    replays only the lanes it touched, from all proposals of those lanes in
-    iteration order, so a late proposal is applied in its place. A lane holds
-    at most the run's planned iterations. The lane table keeps the replay
-    over the most proposals seen; results are assembled from it, with lanes
-    that have not proposed yet at their start state.
+    A late proposal takes its place in the order of iterations, so lanes are
+    replayed from their start; a lane holds at most the run's planned iterations.
     """
-    runs = runs.select("run_id", "start_smiles", "start_score", "lanes").cache()
-    proposals = KeyedTable(spark, f"{target}/proposals", PROPOSAL_STATE, ["run_id", "lane", "iteration"],
-                           latest_by(["run_id", "lane", "iteration"], []), n_buckets, bucket_by=_LANE)
-    lanes = KeyedTable(spark, f"{target}/lanes", LANE_STATE, _LANE,
-                       latest_by(_LANE, ["n_seen"]), n_buckets)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = R.distinct_proposals(batch).select(*[f.name for f in PROPOSAL_STATE.fields])
-        proposals.merge(fresh, batch_id)
-        touched = fresh.select(*_LANE).distinct()
-        lane_props = proposals.rows_for(touched)
-        counts = lane_props.groupBy(*_LANE).agg(F.count(F.lit(1)).alias("n_seen"))
-        replayed = (R.replay_lanes(runs.join(touched.select("run_id").distinct(), "run_id", "left_semi"),
-                                   lane_props, policy)
-                    .join(counts, _LANE))
-        lanes.merge(replayed.select("run_id", "lane", "n_seen", "st"), batch_id)
-
-    _run(read_stream(spark, deliveries, "proposals", files_per_batch), handle, checkpoint)
-    return replay_results(runs, lanes.current(), policy)
-
-
-def replay_results(runs: DataFrame, lane_states: DataFrame,
-                   policy: R.AcceptancePolicy = R.AcceptancePolicy()) -> DataFrame:
-    """Results of every lane of every run from stored lane states."""
-    start = R.replay_lanes(runs, runs.sparkSession.createDataFrame([], PROPOSAL_STATE), policy)
-    states = (start.join(lane_states.select(*_LANE, F.col("st").alias("seen")), _LANE, "left")
-              .select(*_LANE, F.coalesce(F.col("seen"), F.col("st")).alias("st")))
-    return lane_results(states).select("run_id", "kind", "lane", "iteration", "smiles", "score")
+    arrived = read_stream(spark, deliveries, "proposals", files_per_batch)
+    rows = arrived.select("run_id", "lane", "iteration", "smiles", "score", "rules_passed")
+    return R.replay_optimiser_runs(runs, append_deliveries(rows, target, checkpoint), policy).select(
+        "run_id", "kind", "lane", "iteration", "smiles", "score")

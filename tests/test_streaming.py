@@ -1,4 +1,4 @@
-"""Keyed upsert tables and stream jobs: order-free, batch-free, restart-safe."""
+"""Stream jobs: independent of the order and size of deliveries, and safe to restart."""
 
 import datetime
 import math
@@ -7,10 +7,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from assaylake.operators import curation as C
 from assaylake.operators import nodes as N
 from assaylake.operators import replay as R
-from assaylake.sinks.keyed import KeyedTable, latest_by
 from assaylake.sources.tables import SCHEMAS, read_table
 from assaylake.streaming import jobs as SJ
 
@@ -39,36 +37,16 @@ def _deliver(dfs, folder):
         df.coalesce(1).write.parquet(f"{folder}/d{i:03d}")
 
 
-def test_keyed_merge_is_idempotent_and_order_free(spark):
-    work = tempfile.mkdtemp(prefix="keyed-")
-    a = _acts(spark, [(1, "5", 0), (2, "6", 0), (3, "7", 2)])
-    b = _acts(spark, [(1, "9", 4), (2, "1", -1), (4, "8", 0), (4, "8", 0)])
-    schema = SCHEMAS["activities"]
-    t1 = KeyedTable(spark, f"{work}/t1", schema, ["activity_id"],
-                    latest_by(["activity_id"], ["loaded_at"]), n_buckets=4)
-    t1.merge(a, 0)
-    t1.merge(b, 1)
-    t1.merge(b, 1)  # the same batch run again
-    t2 = KeyedTable(spark, f"{work}/t2", schema, ["activity_id"],
-                    latest_by(["activity_id"], ["loaded_at"]), n_buckets=4)
-    t2.merge(b, 0)
-    t2.merge(a, 7)
-    want = C.current_activities(a.unionByName(b))
-    assert _rows(t1.current()) == _rows(want) == _rows(t2.current())
-    assert {r["activity_id"]: r["standard_value"] for r in t1.current().collect()} == \
-        {1: "9", 2: "6", 3: "7", 4: "8"}
-
-
 def test_ingest_restarts_without_loss_or_doubles(spark):
     work = tempfile.mkdtemp(prefix="ingest-")
     src, table, ck = f"{work}/src", f"{work}/table", f"{work}/ck"
     first = [_acts(spark, [(1, "5", 0), (2, "6", 0)]), _acts(spark, [(1, "7", 1)])]
     later = [_acts(spark, [(3, "1", 2), (1, "3", 0)]), _acts(spark, [(2, "2", 5), (2, "2", 5)])]
     _deliver(first, src)
-    SJ.ingest_activities(spark, f"{src}/*", table, ck, 1, n_buckets=4)
+    SJ.ingest_activities(spark, f"{src}/*", table, ck, 1)
     for i, df in enumerate(later):
         df.coalesce(1).write.parquet(f"{src}/d{i + 10:03d}")
-    out = SJ.ingest_activities(spark, f"{src}/*", table, ck, 1, n_buckets=4)
+    out = SJ.ingest_activities(spark, f"{src}/*", table, ck, 1)
     got = {r["activity_id"]: r["standard_value"] for r in out.collect()}
     assert got == {1: "7", 2: "2", 3: "1"}
     assert out.count() == 3
@@ -79,7 +57,7 @@ def test_stream_curated_removes_corrected_rows(spark):
     src = f"{work}/src"
     _deliver([_acts(spark, [(1, "5", 0), (2, "50000", 0)]),
               _acts(spark, [(1, "5000", 3), (2, "n.d.", 1), (3, "20", 0)])], src)
-    out = SJ.stream_curated_potency(spark, f"{src}/*", f"{work}/t", f"{work}/ck", 1, n_buckets=4)
+    out = SJ.stream_curated_potency(spark, f"{src}/*", f"{work}/t", f"{work}/ck", 1)
     assert sorted(r["activity_id"] for r in out.collect()) == [3]
 
 
@@ -89,7 +67,7 @@ def test_stream_jobs_equal_batch_on_odd_tables(spark):
     scored = read_table(spark, root, "scored_compounds")
     parts = [scored.where(F.pmod(F.col("score_id"), F.lit(3)) == i) for i in range(3)]
     _deliver(parts, f"{work}/s")
-    nodes = SJ.stream_node_upsert(spark, f"{work}/s/*", f"{work}/nt", f"{work}/nck", 1, n_buckets=4)
+    nodes = SJ.stream_node_upsert(spark, f"{work}/s/*", f"{work}/nt", f"{work}/nck", 1)
     assert _rows(nodes) == _rows(N.upsert_nodes(scored).select("model_name", "node_id", "pic50", "ord"))
 
     runs = read_table(spark, root, "optimiser_runs")
@@ -97,6 +75,6 @@ def test_stream_jobs_equal_batch_on_odd_tables(spark):
     # Later iterations first, so proposals arrive late within their lanes.
     parts = [props.where(F.col("iteration") > 5), props.where(F.col("iteration") <= 5), props]
     _deliver(parts, f"{work}/p")
-    got = SJ.stream_proposal_replay(spark, runs, f"{work}/p/*", f"{work}/pt", f"{work}/pck", 1, n_buckets=4)
+    got = SJ.stream_proposal_replay(spark, runs, f"{work}/p/*", f"{work}/pt", f"{work}/pck", 1)
     assert _rows(got) == _rows(R.replay_optimiser_runs(runs, props)
                                .select("run_id", "kind", "lane", "iteration", "smiles", "score"))
