@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def matches(text: Column, pattern: str, group: int = 0) -> Column:
+def matches(text: Column, pattern: str | Column, group: int = 0) -> Column:
     """All matches of a pattern in a text, from left to right."""
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
 
@@ -32,7 +32,7 @@ def located(text: Column, pattern: str, found: Column, values: Column) -> Column
     return F.aggregate(F.slice(pieces, 1, F.size(found)), empty, add, lambda state: state["spans"])
 
 
-def replaced(text: Column, pattern: str, new: Column) -> Column:
+def replaced(text: Column, pattern: str | Column, new: Column) -> Column:
     """The text with its matches replaced by the strings of ``new``, in order."""
     gaps = F.split(text, pattern, -1)
     return F.array_join(F.flatten(F.zip_with(gaps, new, lambda gap, value: F.array(gap, F.coalesce(value, F.lit(""))))), "")
