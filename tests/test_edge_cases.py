@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assaylake.functions import structures as S
 from assaylake.functions import values as V
 from assaylake.operators import accuracy as AC
+from assaylake.operators import fingerprints as FP
 from assaylake.operators import models as M
 from assaylake.operators import network as NET
 from assaylake.operators import replay as R
@@ -97,3 +98,20 @@ def test_stacked_model_ignores_non_finite_labels_and_reads_back_equal(spark, tmp
     loaded, names = M.load_model(spark, path)
     after = {r["activity_id"]: r["predicted"] for r in M.predictions(loaded, rows).collect()}
     assert names == ["f2", "f3", "f5"] and all(math.isclose(before[i], after[i], rel_tol=1e-9) for i in before)
+
+
+def test_bit_variance_reads_the_training_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    # Made-up fingerprints, one of them without any bit.
+    rows = spark.createDataFrame([([0, 2],), ([2],), ([],), (None,)], "on_bits array<int>").mapInArrow(counted, "on_bits array<int>")
+    variances = {r["bit"]: r["variance"] for r in FP.feature_variance(rows, "MACCS").collect()}
+    assert seen.value == 4
+    assert len(variances) == 166 and (variances[0], variances[1], variances[2]) == (0.1875, 0.0, 0.25)
+    with pytest.raises(ValueError, match="empty"):
+        FP.feature_variance(rows.limit(0), "MACCS")
