@@ -2,9 +2,11 @@
 
 import datetime
 import math
+import unicodedata
 
 from pyspark.sql import functions as F
 
+from assaylake.functions import values as V
 from assaylake.operators import curation as C
 from assaylake.sources.tables import SCHEMAS
 
@@ -84,3 +86,17 @@ def test_missing_column_is_reported(spark):
     else:
         raise AssertionError("absent column not reported")
     assert F is not None
+
+
+def test_each_value_is_parsed_once(spark):
+    rows = spark.createDataFrame([], "activity_id long, target_id string, molecule_id string, canonical_smiles string, "
+                                     "standard_type string, standard_value string, loaded_at timestamp")
+    plan = C.curate_potency(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
+
+
+def test_all_blanks_are_trimmed_at_both_ends(spark):
+    blanks = [chr(c) for c in range(0x3001) if unicodedata.category(chr(c)).startswith("Z")] + list("\t\n\x0b\f\r\x85")
+    rows = spark.createDataFrame([(f"{b}7 {b}5{b}{b}",) for b in blanks] + [("\u200b7 5",)], "text string")
+    trimmed = [r[0] for r in rows.select(V.unicode_trim(F.col("text"))).collect()]
+    assert trimmed == [f"7 {b}5" for b in blanks] + ["\u200b7 5"]
