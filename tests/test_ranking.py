@@ -4,6 +4,7 @@ import math
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from assaylake.operators import nodes as N
 from assaylake.operators import ranking
@@ -51,3 +52,18 @@ def test_text_keys_are_numbered_over_many_tasks(spark):
         assert sorted(r.row_number for r in numbered.collect()) == list(range(1, 401))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_quartiles_read_their_input_once(spark, tmp_path):
+    path = str(tmp_path / "values")
+    spark.range(100).selectExpr("id % 3 as g", "cast(id as double) as pic50").write.parquet(path)
+    cuts = N.quartile_cuts(spark.read.parquet(path), ["g"])
+    assert not [file for file in cuts.inputFiles() if path in file]
+    assert {r["g"]: (r["n"], r["q1"], r["q2"], r["q3"]) for r in cuts.collect()} == {
+        0: (34, 24.75, 49.5, 74.25), 1: (33, 25.0, 49.0, 73.0), 2: (33, 26.0, 50.0, 74.0)}
+
+
+def test_buckets_count_the_cuts_below_a_value(spark):
+    rows = spark.createDataFrame([(v, list(range(10, 10 + n))) for n in (1, 3, 6, 7) for v in range(8, 19)], "v int, _cuts array<int>")
+    for row in rows.select("v", "_cuts", ranking._cuts_below(F.col("v"), 8).alias("below")).collect():
+        assert row["below"] == sum(cut < row["v"] for cut in row["_cuts"])
