@@ -77,3 +77,11 @@ def test_grid_search_ranks_points(rows):
     assert [r["rank"] for r in table] == [1, 2]
     assert table[0]["mean_mse"] <= table[1]["mean_mse"]
     assert best["maxDepth"] in (2, 4)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().toString()
+
+
+def test_folds_carry_no_plan_of_their_own_making(rows):
+    assert "InMemoryRelation" not in _plan(M.with_folds(rows, 3))
