@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from assaylake.operators import models as M
 from assaylake.operators import training as TR
+from assaylake.plans import modelling as MD
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +86,7 @@ def _plan(df):
 
 def test_folds_carry_no_plan_of_their_own_making(rows):
     assert "InMemoryRelation" not in _plan(M.with_folds(rows, 3))
+
+
+def test_parts_of_a_split_carry_no_plan_of_their_own_making(rows):
+    assert not any("InMemoryRelation" in _plan(part) for part in MD.split_rows(rows))
