@@ -90,3 +90,10 @@ def test_folds_carry_no_plan_of_their_own_making(rows):
 
 def test_parts_of_a_split_carry_no_plan_of_their_own_making(rows):
     assert not any("InMemoryRelation" in _plan(part) for part in MD.split_rows(rows))
+
+
+def test_vectors_carry_no_plan_of_their_own_making(spark):
+    # Made-up structures.
+    made = spark.createDataFrame([(i, "C" * i + "NO" * (i % 3), float(i)) for i in range(3, 12)], "id long, smiles string, score double")
+    vectors, names = MD.structure_vectors(made, "smiles", "score", "id")
+    assert "InMemoryRelation" not in _plan(vectors) and vectors.count() == 9 and names
