@@ -100,3 +100,14 @@ def test_all_blanks_are_trimmed_at_both_ends(spark):
     rows = spark.createDataFrame([(f"{b}7 {b}5{b}{b}",) for b in blanks] + [("\u200b7 5",)], "text string")
     trimmed = [r[0] for r in rows.select(V.unicode_trim(F.col("text"))).collect()]
     assert trimmed == [f"7 {b}5" for b in blanks] + ["\u200b7 5"]
+
+
+def test_moved_activities_bring_only_their_id_and_time(spark):
+    # Made-up deliveries: activity 1 stays, 2 moves away from target A, 3 moves to it, 4 never was there.
+    made = spark.createDataFrame(
+        [(1, "A", "5", 1), (2, "A", "6", 1), (2, "B", "7", 2), (3, "B", "8", 1), (3, "A", "9", 2), (4, "B", "1", 1)],
+        "activity_id long, target_id string, standard_value string, loaded_at int")
+    found = C.deliveries_of_target(made, "A")
+    assert {tuple(r) for r in found.collect()} == {
+        (1, "A", "5", 1), (2, "A", "6", 1), (2, None, None, 2), (3, None, None, 1), (3, "A", "9", 2)}
+    assert {r["activity_id"] for r in C.current_activities(found).where("target_id = 'A'").collect()} == {1, 3}
